@@ -7,7 +7,7 @@ tables put them in a fresh folder under the session's checkpoint folder (see
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import reports, topic as topic_plans
+from .plans import activity, reports, topic as topic_plans
 from .sources.tables import load_table
 
 
@@ -109,3 +109,85 @@ def geo_density(spark, data_dir):
 
 def geo_mercator(spark, data_dir):
     return reports.geo_mercator(_topic(spark, data_dir))
+
+
+# Activity summaries --------------------------------------------------------
+
+def client_usage(spark, data_dir):
+    return activity.client_usage(_tweets(spark, data_dir))
+
+
+def country_language_pairs(spark, data_dir):
+    return activity.country_language_pairs(_tweets(spark, data_dir))
+
+
+def daily_country_counts(spark, data_dir):
+    return activity.daily_country_counts(_topic(spark, data_dir))
+
+
+def dedup_tweets(spark, data_dir):
+    return activity.dedup_tweets(_tweets(spark, data_dir))
+
+
+def full_hashtag_counts(spark, data_dir):
+    return activity.full_hashtag_counts(_tweets(spark, data_dir))
+
+
+def hashtag_by_country(spark, data_dir):
+    return activity.hashtag_by_country(_tweets(spark, data_dir))
+
+
+def hourly_hashtag_trends(spark, data_dir):
+    return activity.hourly_hashtag_trends(_tweets(spark, data_dir))
+
+
+def keyword_variant_counts(spark, data_dir):
+    return activity.keyword_variant_counts(_tweets(spark, data_dir))
+
+
+def latest_tweet_per_user(spark, data_dir):
+    return activity.latest_tweet_per_user(_tweets(spark, data_dir))
+
+
+def locations_per_country(spark, data_dir):
+    return activity.locations_per_country(_topic(spark, data_dir))
+
+
+def retweet_originals(spark, data_dir):
+    return activity.retweet_originals(_tweets(spark, data_dir))
+
+
+def top_originals(spark, data_dir):
+    return activity.top_originals(_tweets(spark, data_dir))
+
+
+def top_mentions(spark, data_dir):
+    return activity.top_mentions(_tweets(spark, data_dir))
+
+
+def topic_share_by_country(spark, data_dir):
+    return activity.topic_share_by_country(_tweets(spark, data_dir))
+
+
+def retweet_share_by_language(spark, data_dir):
+    return activity.retweet_share_by_language(_tweets(spark, data_dir))
+
+
+def signup_cohort_activity(spark, data_dir):
+    return activity.signup_cohort_activity(_tweets(spark, data_dir))
+
+
+def user_activity_summary(spark, data_dir):
+    return activity.user_activity_summary(_tweets(spark, data_dir))
+
+
+def weekday_hour_counts(spark, data_dir):
+    return activity.weekday_hour_counts(_topic(spark, data_dir))
+
+
+def top_places(spark, data_dir):
+    return activity.top_places(_topic(spark, data_dir), load_table(spark, data_dir, "places"))
+
+
+def geo_place_mismatch(spark, data_dir):
+    return activity.geo_place_mismatch(_tweets(spark, data_dir), load_table(spark, data_dir, "places"))
