@@ -7,7 +7,9 @@ tables put them in a fresh folder under the session's checkpoint folder (see
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import activity, reports, topic as topic_plans
+from .plans import activity, archive, feed, profiles, reports, topic as topic_plans
+from .session import work_dir
+from .sources.sinks import write_table
 from .sources.tables import load_table
 
 
@@ -191,3 +193,77 @@ def top_places(spark, data_dir):
 
 def geo_place_mismatch(spark, data_dir):
     return activity.geo_place_mismatch(_tweets(spark, data_dir), load_table(spark, data_dir, "places"))
+
+
+# Account histories ---------------------------------------------------------
+
+def latest_profiles(spark, data_dir):
+    path = work_dir(spark, "latest_profiles") + "/accounts"
+    write_table(profiles.latest_profiles(load_table(spark, data_dir, "profiles")), path)
+    return spark.read.parquet(path)
+
+
+def profile_history(spark, data_dir):
+    path = work_dir(spark, "profile_history") + "/history"
+    write_table(profiles.profile_history(load_table(spark, data_dir, "profiles")), path)
+    return spark.read.parquet(path)
+
+
+def tweet_profile_asof(spark, data_dir):
+    return profiles.tweet_profile_asof(_tweets(spark, data_dir), load_table(spark, data_dir, "profiles"))
+
+
+def follower_growth(spark, data_dir):
+    return profiles.follower_growth(load_table(spark, data_dir, "profiles"))
+
+
+# Landing feed and archive maintenance --------------------------------------
+
+def _lines(spark, data_dir):
+    return load_table(spark, data_dir, "feed_lines")
+
+
+def feed_ingest(spark, data_dir):
+    return feed.feed_ingest(_lines(spark, data_dir), work_dir(spark, "feed_ingest"))
+
+
+def feed_quarantine(spark, data_dir):
+    path = work_dir(spark, "feed_quarantine") + "/quarantine"
+    write_table(feed.feed_quarantine(_lines(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def feed_notices(spark, data_dir):
+    return feed.feed_notices(_lines(spark, data_dir))
+
+
+def feed_file_audit(spark, data_dir):
+    return feed.feed_file_audit(_lines(spark, data_dir))
+
+
+def feed_late_arrivals(spark, data_dir):
+    return feed.feed_late_arrivals(_lines(spark, data_dir))
+
+
+def archive_upsert(spark, data_dir):
+    out = work_dir(spark, "archive_upsert")
+    load = out + "/load"
+    feed.feed_ingest(_lines(spark, data_dir), load)
+    archive.write_archive(archive.archive_table(_tweets(spark, data_dir)), out + "/archive-v1")
+    merged = archive.merge_feed(spark.read.parquet(out + "/archive-v1"),
+                                spark.read.parquet(load + "/tweets"))
+    archive.write_archive(merged, out + "/archive-v2")
+    return spark.read.parquet(out + "/archive-v2")
+
+
+def apply_deletions(spark, data_dir):
+    out = work_dir(spark, "apply_deletions")
+    deletes = archive.delete_notice_ids(feed.feed_notices(_lines(spark, data_dir)))
+    kept, removed = archive.apply_deletions(_tweets(spark, data_dir), deletes)
+    write_table(removed, out + "/removed")
+    write_table(kept, out + "/archive")
+    return spark.read.parquet(out + "/archive")
+
+
+def archive_by_day(spark, data_dir):
+    return archive.archive_by_day(_tweets(spark, data_dir), work_dir(spark, "archive_by_day") + "/days")
