@@ -49,12 +49,14 @@ def dedup_tweets(tweets: DataFrame) -> DataFrame:
     """One row per tweet id: copies, distinct versions and the greatest counts.
 
     A version is a distinct whole row. Rows are compared through a 128-bit
-    fingerprint (two independent 64-bit hashes of every column, nested ones
-    included), so the shuffle carries 16 bytes per row instead of the record.
+    fingerprint of their JSON text (two differently seeded 64-bit hashes), so
+    the shuffle carries 16 bytes per row instead of the record. The JSON text,
+    unlike a hash of the columns, tells a null struct from one holding empty
+    arrays.
     """
-    cols = [F.col(c) for c in tweets.columns]
-    fingerprint = F.struct(F.xxhash64(*cols).alias("h1"),
-                           F.xxhash64(F.lit("v2"), *cols).alias("h2"))
+    text = F.to_json(F.struct(*[F.col(c) for c in tweets.columns]))
+    fingerprint = F.struct(F.xxhash64(text).alias("h1"),
+                           F.xxhash64(F.lit("salt"), text).alias("h2"))
     return tweets.groupBy(F.col("id").alias("tweet_id")).agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct(fingerprint).alias("versions"),
