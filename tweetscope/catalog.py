@@ -7,7 +7,7 @@ tables put them in a fresh folder under the session's checkpoint folder (see
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import activity, archive, feed, profiles, reports, topic as topic_plans
+from .plans import activity, archive, feed, graphs, learning, profiles, reports, sketches, topic as topic_plans
 from .session import work_dir
 from .sources.sinks import write_table
 from .sources.tables import load_table
@@ -267,3 +267,50 @@ def apply_deletions(spark, data_dir):
 
 def archive_by_day(spark, data_dir):
     return archive.archive_by_day(_tweets(spark, data_dir), work_dir(spark, "archive_by_day") + "/days")
+
+
+# Approximate summaries -----------------------------------------------------
+
+def approx_distinct_users_by_country(spark, data_dir):
+    return sketches.approx_distinct_users_by_country(_topic(spark, data_dir))
+
+
+def approx_hashtag_heavy_hitters(spark, data_dir):
+    return sketches.approx_hashtag_heavy_hitters(_tweets(spark, data_dir))
+
+
+def approx_friends_quantiles(spark, data_dir):
+    return sketches.approx_friends_quantiles(_tweets(spark, data_dir))
+
+
+def approx_distinct_hashtags_by_day(spark, data_dir):
+    return sketches.approx_distinct_hashtags_by_day(_tweets(spark, data_dir))
+
+
+# Graphs --------------------------------------------------------------------
+
+def retweet_rank(spark, data_dir):
+    return graphs.retweet_rank(_tweets(spark, data_dir))
+
+
+def hashtag_cooccurrence_components(spark, data_dir):
+    return graphs.hashtag_cooccurrence_components(_tweets(spark, data_dir))
+
+
+def mention_components(spark, data_dir):
+    return graphs.mention_components(_tweets(spark, data_dir))
+
+
+def reply_depth(spark, data_dir):
+    return graphs.reply_depth(_tweets(spark, data_dir))
+
+
+# Learning ------------------------------------------------------------------
+
+def lang_identifier(spark, data_dir):
+    model_path = work_dir(spark, "lang_identifier") + "/model"
+    return learning.lang_identifier(_tweets(spark, data_dir), model_path)
+
+
+def geo_hotspot_clusters(spark, data_dir):
+    return learning.geo_hotspot_clusters(_topic(spark, data_dir))
