@@ -7,10 +7,11 @@ tables put them in a fresh folder under the session's checkpoint folder (see
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import activity, archive, feed, graphs, learning, profiles, reports, sketches, topic as topic_plans
+from .plans import activity, archive, batch, feed, graphs, learning, profiles, reports, sketches, topic as topic_plans
 from .session import work_dir
 from .sources.sinks import write_table
 from .sources.tables import load_table
+from .streaming import feed as streams
 
 
 def _tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,3 +315,57 @@ def lang_identifier(spark, data_dir):
 
 def geo_hotspot_clusters(spark, data_dir):
     return learning.geo_hotspot_clusters(_topic(spark, data_dir))
+
+
+# Streaming over the feed -----------------------------------------------------
+
+def _feed_stream(spark, data_dir):
+    return streams.feed_stream(spark, data_dir, pattern="feed_lines.parquet")
+
+
+def feed_stream_ingest(spark, data_dir):
+    out = work_dir(spark, "feed_stream_ingest")
+    streams.start_ingest(_feed_stream(spark, data_dir), out + "/tables", out + "/checkpoint")
+    return streams.ingested_tweets(spark, out + "/tables")
+
+
+def stream_minute_counts(spark, data_dir):
+    out = work_dir(spark, "stream_minute_counts")
+    streams.start_minute_counts(_feed_stream(spark, data_dir), out + "/tables", out + "/checkpoint")
+    return streams.minute_counts(spark, out + "/tables")
+
+
+def stream_hashtag_counts(spark, data_dir):
+    out = work_dir(spark, "stream_hashtag_counts")
+    streams.start_hashtag_counts(_feed_stream(spark, data_dir), out + "/tables", out + "/checkpoint")
+    return streams.hashtag_counts(spark, out + "/tables")
+
+
+def stream_dedup_tweets(spark, data_dir):
+    out = work_dir(spark, "stream_dedup_tweets")
+    streams.start_dedup(_feed_stream(spark, data_dir), out + "/firsts", out + "/checkpoint")
+    return spark.read.parquet(out + "/firsts")
+
+
+def stream_live_tweets(spark, data_dir):
+    out = work_dir(spark, "stream_live_tweets")
+    streams.start_live_tweets(_feed_stream(spark, data_dir), out + "/tables", out + "/checkpoint")
+    return streams.live_tweets(spark, out + "/tables")
+
+
+def stream_watermark_hourly(spark, data_dir):
+    out = work_dir(spark, "stream_watermark_hourly")
+    streams.start_watermark_hourly(_feed_stream(spark, data_dir), out + "/hours", out + "/checkpoint")
+    return spark.read.schema("hour timestamp_ntz, country string, tweet_count bigint").parquet(out + "/hours")
+
+
+# Batch entry point -----------------------------------------------------------
+
+def report_batch(spark, data_dir):
+    return batch.report_batch(_tweets(spark, data_dir), work_dir(spark, "report_batch"))
+
+
+def flatten_tweets(spark, data_dir):
+    path = work_dir(spark, "flatten_tweets") + "/flat"
+    write_table(topic_plans.flatten_tweets(_tweets(spark, data_dir)), path)
+    return spark.read.parquet(path)
