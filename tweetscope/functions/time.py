@@ -71,14 +71,15 @@ def signup_year(created_at) -> Column:
     return F.substring(_col(created_at), 27, 4)
 
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def utc_instant(ntz) -> Column:
     """The instant (``TIMESTAMP``) of a UTC wall-clock ``TIMESTAMP_NTZ``, whatever the session zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(ntz)))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ntz)))
 
 
 def utc_wall_clock(instant) -> Column:
     """The UTC wall clock (``TIMESTAMP_NTZ``) of an instant, whatever the session zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _epoch_ntz())
