@@ -71,15 +71,37 @@ def signup_year(created_at) -> Column:
     return F.substring(_col(created_at), 27, 4)
 
 
-def _epoch_ntz() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_DAY_MICROS = 86_400_000_000
+
+
+def utc_epoch_micros(ntz) -> Column:
+    """Microseconds since the epoch of a UTC wall-clock ``TIMESTAMP_NTZ``.
+
+    Built from the calendar parts, which are independent of the session zone
+    (timestamp arithmetic on NTZ values would cross daylight-saving gaps of
+    the session zone).
+    """
+    ntz = _col(ntz)
+    seconds = F.date_part(F.lit("SECOND"), ntz)
+    return (F.unix_date(ntz.cast("date")).cast("bigint") * _DAY_MICROS
+            + F.hour(ntz).cast("bigint") * 3_600_000_000
+            + F.minute(ntz).cast("bigint") * 60_000_000
+            + (seconds * 1_000_000).cast("bigint"))
 
 
 def utc_instant(ntz) -> Column:
     """The instant (``TIMESTAMP``) of a UTC wall-clock ``TIMESTAMP_NTZ``, whatever the session zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ntz)))
+    return F.timestamp_micros(utc_epoch_micros(ntz))
 
 
 def utc_wall_clock(instant) -> Column:
     """The UTC wall clock (``TIMESTAMP_NTZ``) of an instant, whatever the session zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _epoch_ntz())
+    micros = F.unix_micros(_col(instant))
+    days = F.floor(micros / F.lit(_DAY_MICROS)).cast("int")
+    rest = micros - days.cast("bigint") * _DAY_MICROS
+    day = F.date_from_unix_date(days)
+    seconds = (F.pmod(rest, F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                (rest / F.lit(3_600_000_000)).cast("int"),
+                                F.pmod((rest / F.lit(60_000_000)).cast("bigint"), F.lit(60)).cast("int"),
+                                seconds)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ..functions.time import parse_tweet_time
+from ..functions.time import parse_tweet_time, utc_epoch_micros
 from ..operators.history import asof_lookup, change_versions, extend_versions
 
 # Attributes whose change starts a new version of an account.
@@ -53,7 +53,7 @@ def follower_growth(profiles: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"),
         F.min_by("followers_count", "fetched_at").alias("first_followers"),
         F.max_by("followers_count", "fetched_at").alias("last_followers"))
-    seconds = F.timestamp_diff("MICROSECOND", F.col("first_at"), F.col("last_at")) / F.lit(1e6)
+    seconds = (utc_epoch_micros(F.col("last_at")) - utc_epoch_micros(F.col("first_at"))) / F.lit(1e6)
     return (span.where(F.col("_n") >= 2)
             .select("user_id", "first_at", "last_at", "first_followers", "last_followers",
                     (F.col("last_followers") - F.col("first_followers")).alias("gain"),
