@@ -33,7 +33,9 @@ def classify(lines: DataFrame, line: str = "line") -> DataFrame:
     text = F.col(line)
     parsed = F.try_parse_json(text)
     keys = F.json_object_keys(text)
-    id_type = F.schema_of_variant(F.try_variant_get(F.col("_json"), "$.id", "variant"))
+    has_integer_id = F.coalesce(
+        F.schema_of_variant(F.try_variant_get(F.col("_json"), "$.id", "variant")) == "BIGINT",
+        F.lit(False))
     notice = F.lit(False)
     for k in NOTICE_KEYS:
         notice = notice | F.array_contains(F.col("_keys"), k)
@@ -41,11 +43,11 @@ def classify(lines: DataFrame, line: str = "line") -> DataFrame:
     kind = (F.when(text.rlike(r"^[ \t\r\n]*$"), "blank")
             .when(F.col("_json").isNull() | F.col("_keys").isNull(), "unparsable")
             .when(notice, "notice")
-            .when(id_type != "BIGINT", "not_tweet")
+            .when(~has_integer_id, "not_tweet")
             .when(F.col("tweet").getField(CORRUPT).isNotNull(), "bad_type")
             .otherwise("tweet"))
     with_tweet = staged.withColumn(
-        "tweet", F.when(id_type == "BIGINT", F.from_json(text, PARSE_SCHEMA, PARSE_OPTIONS)))
+        "tweet", F.when(has_integer_id, F.from_json(text, PARSE_SCHEMA, PARSE_OPTIONS)))
     return with_tweet.withColumn("kind", F.coalesce(kind, F.lit("not_tweet"))).drop("_keys")
 
 
