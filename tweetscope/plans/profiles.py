@@ -9,9 +9,14 @@ from ..operators.history import asof_lookup, change_versions, extend_versions
 TRACKED = ["screen_name", "name", "location", "verified"]
 
 
-def distinct_snapshots(profiles: DataFrame) -> DataFrame:
-    """Drop snapshots stored twice (equal in every column)."""
-    return profiles.distinct()
+def distinct_snapshots(profiles: DataFrame, *cols: str) -> DataFrame:
+    """The given columns of each snapshot once (a snapshot stored twice is one).
+
+    A snapshot is identified by ``user_id`` and ``fetched_at``; projecting
+    before deduplicating keeps the scan to the columns a job needs.
+    """
+    keep = ["user_id", "fetched_at", *[c for c in cols if c not in ("user_id", "fetched_at")]]
+    return profiles.select(*keep).dropDuplicates(["user_id", "fetched_at"])
 
 
 def latest_profiles(profiles: DataFrame) -> DataFrame:
@@ -23,12 +28,13 @@ def latest_profiles(profiles: DataFrame) -> DataFrame:
 
 def profile_history(profiles: DataFrame) -> DataFrame:
     """One row per version of an account: a change of handle, name, location or flag."""
-    return change_versions(distinct_snapshots(profiles), "user_id", "fetched_at", TRACKED)
+    return change_versions(distinct_snapshots(profiles, *TRACKED), "user_id", "fetched_at", TRACKED)
 
 
 def extend_profile_history(history: DataFrame, new_profiles: DataFrame) -> DataFrame:
     """Fold a new batch of snapshots into an existing history table."""
-    return extend_versions(history, distinct_snapshots(new_profiles), "user_id", "fetched_at", TRACKED)
+    return extend_versions(history, distinct_snapshots(new_profiles, *TRACKED),
+                           "user_id", "fetched_at", TRACKED)
 
 
 def tweet_profile_asof(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -36,7 +42,8 @@ def tweet_profile_asof(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
     facts = tweets.select(F.col("id").alias("tweet_id"), F.col("user.id").alias("user_id"),
                           parse_tweet_time("created_at").alias("created_ts"))
     matched = asof_lookup(facts, F.col("user_id"), F.col("created_ts"),
-                          distinct_snapshots(profiles).where(F.col("fetched_at").isNotNull()),
+                          distinct_snapshots(profiles, "followers_count", "verified")
+                          .where(F.col("fetched_at").isNotNull()),
                           "user_id", "fetched_at", ["followers_count", "verified"])
     return matched.select("tweet_id", "user_id", "created_ts",
                           F.col("_snap.t").alias("fetched_at"),
@@ -46,8 +53,8 @@ def tweet_profile_asof(tweets: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def follower_growth(profiles: DataFrame) -> DataFrame:
     """Follower gain between each account's first and last snapshot, and per day."""
-    snaps = distinct_snapshots(profiles.where(F.col("followers_count").isNotNull())
-                               .select("user_id", "fetched_at", "followers_count"))
+    snaps = distinct_snapshots(profiles.where(F.col("followers_count").isNotNull()),
+                               "followers_count")
     span = snaps.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"),
