@@ -48,6 +48,13 @@ def parse_tweet_time(c) -> Column:
     return F.try_cast(text, "timestamp_ntz") if hasattr(F, "try_cast") else text.try_cast("timestamp_ntz")
 
 
+def hour_start(ntz) -> Column:
+    """A ``TIMESTAMP_NTZ`` truncated to its hour, from calendar parts (zone-free)."""
+    ntz = _col(ntz)
+    return F.make_timestamp_ntz(F.year(ntz), F.month(ntz), F.dayofmonth(ntz), F.hour(ntz),
+                                F.lit(0), F.lit(0).cast("decimal(8,6)"))
+
+
 def utc_day(c) -> Column:
     """UTC calendar date of a tweet time text, or null when it does not read."""
     return F.to_date(parse_tweet_time(c))

@@ -77,19 +77,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("rank"))
     ranks = _checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(MAX_ROUNDS):
         flow = (links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                 .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-        dangling = ranks.where(~F.col("has_out")).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_dangling"))
+        base = (1 - damping) / n + damping * dangling / n
         new = (ranks.join(flow.withColumnRenamed("dst", "id"), "id", "left")
-               .crossJoin(F.broadcast(dangling))
                .select("id", "has_out", F.col("rank").alias("old"),
-                       (F.lit((1 - damping) / n)
-                        + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
-                                            + F.col("_dangling") / F.lit(n))).alias("rank")))
+                       (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
         new = _checkpoint(new)
-        worst = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        # One pass gives both the convergence measure and the next round's dangling mass.
+        worst, dangling = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
+            F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()
+        dangling = dangling or 0.0
         ranks = new.drop("old")
         if worst is None or worst < tolerance:
             break

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ..session import checkpoint_base
 from .shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -72,8 +73,13 @@ def heavy_hitters(df: DataFrame, item: str, support: float, error: float) -> Dat
     """
     k = int(1 / error)
     summaries = frequent_items(df, item, k)
-    merged = summaries.groupBy(item).agg(F.sum("count").alias("est_count"))
-    total = merged.where(F.col(item).isNull()).select(F.col("est_count").alias("_n"))
-    return (merged.where(F.col(item).isNotNull()).crossJoin(F.broadcast(total))
-            .where(F.col("est_count") >= F.lit(support - error) * F.col("_n"))
+    # The summaries are small (k + 1 rows per partition); they are written to
+    # the checkpoint folder once, then read for N (a single number) and for
+    # the merge, so the input is scanned once.
+    checkpoint_base(df.sparkSession)
+    summaries = summaries.checkpoint(eager=True)
+    total = summaries.where(F.col(item).isNull()).agg(F.sum("count")).first()[0] or 0
+    merged = (summaries.where(F.col(item).isNotNull())
+              .groupBy(item).agg(F.sum("count").alias("est_count")))
+    return (merged.where(F.col("est_count") >= F.lit((support - error) * total))
             .select(item, F.col("est_count").cast("bigint")))

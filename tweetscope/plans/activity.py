@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, functions as F
 from .. import TOPIC_KEYWORDS
 from ..functions.shares import rounded_pct
 from ..functions.text import client_name, fold_case, mentions_any
-from ..functions.time import parse_tweet_time, utc_day
+from ..functions.time import hour_start, parse_tweet_time, utc_day
 from ..operators.relational import bounded_broadcast, latest_per_key, rank_within, top_k
 from .topic import hashtag_texts, topic_rows
 
@@ -90,7 +90,7 @@ def hashtag_by_country(tweets: DataFrame, n: int = 5) -> DataFrame:
 def hourly_hashtag_trends(tweets: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` leading case-folded hashtags of every UTC hour."""
     ts = parse_tweet_time("created_at")
-    uses = (tweets.select(F.date_trunc("hour", ts).cast("timestamp_ntz").alias("hour"),
+    uses = (tweets.select(hour_start(ts).alias("hour"),
                           F.explode(F.col("entities.hashtags.text")).alias("tag"))
             .where(F.col("hour").isNotNull() & F.col("tag").isNotNull())
             .withColumn("tag", fold_case("tag")))
