@@ -1,9 +1,12 @@
 """Iterative graph operators as DataFrame loops.
 
 Each round is a join plus an aggregation over the whole graph, run by Spark;
-the driver only checks a convergence count. Every round's state is written to
-the shared checkpoint folder (``DataFrame.checkpoint``), which cuts the
-lineage so a lost executor costs one round, not the whole history.
+the driver only checks a convergence count. Each round's state (one row per
+node, small next to the edges) is written to the shared checkpoint folder
+(``DataFrame.checkpoint``), which cuts the lineage: a lost executor costs one
+round, not the whole history. Edge tables are partitioned once by their join
+key, with the same partition count as the state, so rounds do not reshuffle
+them.
 Hot vertices (a giant component's label, a viral thread root) are join keys
 on one side only, which adaptive execution splits as skewed partitions.
 """
@@ -20,6 +23,10 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _partitions(spark) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node id of its connected component.
 
@@ -31,8 +38,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .where(F.col("src") != F.col("dst")).distinct())
-    both = _checkpoint(both)
-    labels = _checkpoint(nodes.select("id").distinct().withColumn("label", F.col("id")))
+    parts = _partitions(edges.sparkSession)
+    both = _checkpoint(both.repartition(parts, "dst"))
+    labels = _checkpoint(nodes.select("id").distinct().withColumn("label", F.col("id"))
+                         .repartition(parts, "id"))
     for _ in range(MAX_ROUNDS):
         offered = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(
             F.col("src").alias("id"), "label")
@@ -42,7 +51,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         target = spread.select(F.col("id").alias("label"), F.col("label").alias("jump"))
         jumped = spread.join(target, "label").select(
             "id", F.least("label", "jump").alias("label"), "old")
-        jumped = _checkpoint(jumped)
+        jumped = _checkpoint(jumped.repartition(parts, "id"))
         changed = jumped.where(F.col("label") != F.col("old")).count()
         labels = jumped.drop("old")
         if changed == 0:
@@ -66,17 +75,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     """
     edges = edges.where(F.col("src") != F.col("dst"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
+    parts = _partitions(edges.sparkSession)
+    # Links stay partitioned by source and ranks by id with the same count,
+    # so each round's join reads the links in place and only the (partially
+    # aggregated) flow to the destinations is shuffled.
     links = _checkpoint(edges.join(out_weight, "src").select(
-        "src", "dst", (F.col("weight") / F.col("_out")).alias("p")))
+        "src", "dst", (F.col("weight") / F.col("_out")).alias("p")).repartition(parts, "src"))
     nodes = (links.select(F.col("src").alias("id"))
              .unionByName(links.select(F.col("dst").alias("id"))).distinct())
     sources = links.select(F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
     nodes = _checkpoint(nodes.join(sources, "id", "left")
-                        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+                        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+                        .repartition(parts, "id"))
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("rank"))
-    ranks = _checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(MAX_ROUNDS):
         flow = (links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
