@@ -29,26 +29,30 @@ QUARANTINE_KINDS = ("blank", "unparsable", "not_tweet", "bad_type")
 
 
 def classify(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``kind``, the parsed variant ``_json`` and the typed tweet struct ``tweet``."""
+    """Add ``kind``, the parsed variant ``_json``, its top-level keys ``_keys``
+    and the typed tweet struct ``tweet`` (null unless the line has an integer id).
+
+    Each line is parsed once into a variant; only lines with an integer id are
+    parsed again, with the declared schema.
+    """
     text = F.col(line)
-    parsed = F.try_parse_json(text)
-    keys = F.json_object_keys(text)
-    has_integer_id = F.coalesce(
-        F.schema_of_variant(F.try_variant_get(F.col("_json"), "$.id", "variant")) == "BIGINT",
-        F.lit(False))
+    fields = F.try_variant_get(F.col("_json"), "$", "map<string,variant>")
+    staged = (lines.withColumn("_json", F.try_parse_json(text))
+              .withColumn("_keys", F.map_keys(fields))
+              .withColumn("_id_type", F.schema_of_variant(fields["id"])))
+    has_integer_id = F.coalesce(F.col("_id_type") == "BIGINT", F.lit(False))
     notice = F.lit(False)
     for k in NOTICE_KEYS:
         notice = notice | F.array_contains(F.col("_keys"), k)
-    staged = lines.withColumn("_json", parsed).withColumn("_keys", keys)
+    with_tweet = staged.withColumn(
+        "tweet", F.when(has_integer_id, F.from_json(text, PARSE_SCHEMA, PARSE_OPTIONS)))
     kind = (F.when(text.rlike(r"^[ \t\r\n]*$"), "blank")
             .when(F.col("_json").isNull() | F.col("_keys").isNull(), "unparsable")
             .when(notice, "notice")
             .when(~has_integer_id, "not_tweet")
             .when(F.col("tweet").getField(CORRUPT).isNotNull(), "bad_type")
             .otherwise("tweet"))
-    with_tweet = staged.withColumn(
-        "tweet", F.when(has_integer_id, F.from_json(text, PARSE_SCHEMA, PARSE_OPTIONS)))
-    return with_tweet.withColumn("kind", F.coalesce(kind, F.lit("not_tweet"))).drop("_keys")
+    return with_tweet.withColumn("kind", kind).drop("_id_type")
 
 
 def notice_kind(keys: Column) -> Column:
@@ -84,7 +88,7 @@ def notices(classified: DataFrame) -> DataFrame:
         return F.try_variant_get(v, path, dtype)
 
     rows = classified.where(F.col("kind") == "notice").withColumn(
-        "notice", notice_kind(F.json_object_keys(F.col("line"))))
+        "notice", notice_kind(F.col("_keys")))
     return rows.select(
         "line_id", "received_at", F.col("notice").alias("kind"),
         get("$.delete.status.id", "bigint").alias("status_id"),
