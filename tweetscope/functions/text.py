@@ -35,3 +35,8 @@ def client_name(source) -> Column:
 def fold_case(c) -> Column:
     """Unicode lower case, used to merge hashtag spellings."""
     return F.lower(_col(c))
+
+
+def hashtag_texts(entities) -> Column:
+    """The ``text`` of every element of an entities struct's ``hashtags`` array, in order."""
+    return _col(entities).getField("hashtags").getField("text")

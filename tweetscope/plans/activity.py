@@ -7,7 +7,7 @@ from ..functions.shares import rounded_pct
 from ..functions.text import client_name, fold_case, mentions_any
 from ..functions.time import hour_start, parse_tweet_time, utc_day
 from ..operators.relational import bounded_broadcast, latest_per_key, rank_within, top_k
-from .topic import hashtag_texts, topic_rows
+from .topic import explode_hashtags
 
 # Spellings of the topic words whose counts show what the case-sensitive topic
 # filter keeps and misses, in report order.
@@ -68,7 +68,7 @@ def dedup_tweets(tweets: DataFrame) -> DataFrame:
 
 def full_hashtag_counts(tweets: DataFrame) -> DataFrame:
     """Case-folded hashtag uses on the full text (extended entities when present)."""
-    uses = hashtag_texts(tweets, folded=True, extended_first=True).withColumnRenamed("hashtag", "tag")
+    uses = explode_hashtags(tweets, folded=True, extended_first=True).withColumnRenamed("hashtag", "tag")
     return uses.groupBy("tag").agg(
         F.count(F.lit(1)).alias("use_count"),
         F.countDistinct("tweet_id").alias("tweet_count"),

@@ -46,3 +46,8 @@ def report_batch(tweets: DataFrame, out_dir: str, names=None, keywords=TOPIC_KEY
         write_report(build(topic if uses_topic else tweets), path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "report string, row_count bigint")
+
+
+def run_reports(tweets: DataFrame, ids, out_dir: str) -> DataFrame:
+    """Write the reports named in ``ids`` under ``out_dir`` (see :func:`report_batch`)."""
+    return report_batch(tweets, out_dir, ids)

@@ -34,13 +34,17 @@ def score_languages(model_path: str, tweets: DataFrame) -> DataFrame:
 
 
 def lang_identifier(tweets: DataFrame, model_path: str) -> DataFrame:
-    """Train on non-held-out ids, save the model, and predict every held-out id once."""
-    train_language_identifier(tweets, model_path)
+    """Train on non-held-out ids, save the model, and predict every held-out id once.
+
+    Held-out ids are scored with the fitted model; the saved copy serves later
+    batches (:func:`score_languages`).
+    """
+    model = train_language_identifier(tweets, model_path)
     held_out = language_examples(tweets).where(F.col("tweet_id") % HOLDOUT_MODULUS == 0)
     first = held_out.withColumn(
         "_n", F.row_number().over(Window.partitionBy("tweet_id").orderBy("text", "lang")))
-    evaluation = first.where("_n = 1").drop("_n")
-    return score_languages(model_path, evaluation).select("tweet_id", "lang", "predicted")
+    evaluation = first.where("_n = 1").drop("_n").withColumn("tokens", text_tokens(F.col("text")))
+    return model.transform(evaluation).select("tweet_id", "lang", "predicted")
 
 
 def geo_hotspot_clusters(topic: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:

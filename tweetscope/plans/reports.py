@@ -13,6 +13,7 @@ from ..functions.shares import verification_label
 from ..functions.text import client_name
 from ..functions.time import decimal_hour, minute_of_day, parse_tweet_time, signup_year
 from ..operators.relational import count_by, latest_per_key, top_k, with_share
+from .topic import explode_hashtags, in_country
 
 
 def tweets_by_country(topic: DataFrame, n: int | None = 15) -> DataFrame:
@@ -24,8 +25,7 @@ def tweets_by_country(topic: DataFrame, n: int | None = 15) -> DataFrame:
 
 def tweets_by_location(topic: DataFrame, country: str = "US", n: int | None = 12) -> DataFrame:
     """One country's topic tweets per raw profile location, with shares of the kept rows."""
-    rows = (topic.where((F.col("place.country_code") == F.lit(country))
-                        & F.col("user.location").isNotNull())
+    rows = (in_country(topic, country).where(F.col("user.location").isNotNull())
             .select(F.col("user.location").alias("location")))
     kept = top_k(count_by(rows, "location", name="tweet_count"), n,
                  F.desc("tweet_count"), F.asc("location"))
@@ -87,8 +87,7 @@ def top_authors(topic: DataFrame, n: int | None = 10) -> DataFrame:
 
 def top_hashtags(tweets: DataFrame, n: int | None = 9) -> DataFrame:
     """Most used hashtags (exact text) with shares of the kept uses."""
-    uses = (tweets.select(F.explode(F.col("entities.hashtags.text")).alias("hashtag"))
-            .where(F.col("hashtag").isNotNull()))
+    uses = explode_hashtags(tweets).select("hashtag")
     kept = top_k(count_by(uses, "hashtag", name="use_count"), n,
                  F.desc("use_count"), F.asc("hashtag"))
     return with_share(kept, "use_count").orderBy(F.desc("use_count"), F.asc("hashtag"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from .. import TOPIC_KEYWORDS
 from ..functions.geo import lon_lat
-from ..functions.text import fold_case, mentions_any
+from ..functions.text import fold_case, hashtag_texts, mentions_any
 from ..functions.time import decimal_hour, minute_of_day, parse_tweet_time, signup_year
 
 
@@ -20,6 +20,11 @@ def topic_rows(tweets: DataFrame, keywords=TOPIC_KEYWORDS) -> DataFrame:
                         & mentions_any(F.col("text"), keywords))
 
 
+def in_country(topic: DataFrame, code: str = "US") -> DataFrame:
+    """Rows whose tagged country code equals ``code`` exactly (case-sensitive)."""
+    return topic.where(F.col("place.country_code") == F.lit(code))
+
+
 def topic_view(tweets: DataFrame, keywords=TOPIC_KEYWORDS) -> DataFrame:
     """Topic rows flattened to author, place, hashtag and point fields."""
     return topic_rows(tweets, keywords).select(
@@ -30,12 +35,17 @@ def topic_view(tweets: DataFrame, keywords=TOPIC_KEYWORDS) -> DataFrame:
         "retweet_count",
         F.col("place.country_code").alias("country"),
         F.col("user.location").alias("state"),
-        F.col("extended_tweet.entities.hashtags.text").alias("hashtags"),
+        hashtag_texts(F.col("extended_tweet.entities")).alias("hashtags"),
         F.col("coordinates.coordinates").alias("coordinates"),
         F.col("user.id_str").alias("user_id"),
     )
 
 
+def topic_tweets(tweets: DataFrame, keywords=TOPIC_KEYWORDS) -> DataFrame:
+    """The flat topic view (same as :func:`topic_view`)."""
+    return topic_view(tweets, keywords)
+
+
 def flatten_tweets(tweets: DataFrame) -> DataFrame:
     """One typed flat row per tweet record, no filter; a null parent gives nulls."""
     lon, lat = lon_lat(F.col("coordinates.coordinates"))
@@ -50,7 +60,7 @@ def flatten_tweets(tweets: DataFrame) -> DataFrame:
         F.col("user.friends_count").alias("friends_count"),
         F.col("place.country_code").alias("country"),
         lon.alias("lon"), lat.alias("lat"),
-        F.col("entities.hashtags.text").alias("hashtags"),
+        hashtag_texts(F.col("entities")).alias("hashtags"),
         F.col("retweeted_status.id").alias("retweeted_id"),
         F.col("retweeted_status.retweet_count").alias("retweeted_count"),
     )
@@ -86,17 +96,19 @@ def hashtag_uses(tweets: DataFrame) -> DataFrame:
     )
 
 
-def hashtag_texts(tweets: DataFrame, folded: bool = False, extended_first: bool = False) -> DataFrame:
+def explode_hashtags(tweets: DataFrame, folded: bool = False, extended_first: bool = False) -> DataFrame:
     """Non-null hashtag texts, one row per use, with the row's tweet and user ids.
 
+    Null and empty arrays give no rows; a tag repeated in one tweet gives a row each time.
+
     ``extended_first`` reads ``extended_tweet.entities`` when ``extended_tweet``
     is present (the full tag list of a truncated tweet), else ``entities``.
     ``folded`` lower-cases the text.
     """
-    tags = F.col("entities.hashtags.text")
+    tags = hashtag_texts(F.col("entities"))
     if extended_first:
         tags = F.when(F.col("extended_tweet").isNotNull(),
-                      F.col("extended_tweet.entities.hashtags.text")).otherwise(tags)
+                      hashtag_texts(F.col("extended_tweet.entities"))).otherwise(tags)
     uses = tweets.select(F.col("id").alias("tweet_id"), F.col("user.id").alias("user_id"),
                          F.explode(tags).alias("hashtag"))
     uses = uses.where(F.col("hashtag").isNotNull())

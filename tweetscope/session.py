@@ -2,9 +2,10 @@
 
 Jobs that write tables, checkpoint iterative plans or keep streaming progress
 use a folder under the cluster's shared checkpoint folder, read from the
-session (``spark.checkpoint.dir``). Only a local-mode session without that
-setting gets a private temporary folder; on a cluster the setting is required,
-because a machine-local folder would not survive the loss of an executor.
+session (``spark.checkpoint.dir``). Without that setting, a cluster session
+falls back on a shared (non-``file:``) warehouse folder and otherwise fails;
+only a local-mode session gets a private temporary folder, because a
+machine-local folder would not survive the loss of an executor.
 """
 
 import tempfile
@@ -24,9 +25,13 @@ def checkpoint_base(spark: SparkSession) -> str:
             base = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             base = None
-    if not base:
-        if not sc.master.startswith("local"):
+    if not base and not sc.master.startswith("local"):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", "") or ""
+        if "://" in warehouse and not warehouse.startswith("file:"):
+            base = warehouse.rstrip("/") + "/_tweetscope_work"
+        else:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if not base:
         key = id(sc)
         if key not in _LOCAL_BASES:
             _LOCAL_BASES[key] = tempfile.mkdtemp(prefix="tweetscope-")

@@ -21,14 +21,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_tweets(spark: SparkSession, path: str, format: str = "parquet",
+def read_tweets(spark: SparkSession, path: str, format: str = "json",
                 schema=TWEET_SCHEMA) -> DataFrame:
     """Read tweet records.
 
     ``format="json"`` reads JSON Lines permissively with the declared nested
     schema (``schema=None`` infers it, at the cost of an extra pass): blank
     lines are skipped and a malformed line becomes an all-null row that every
-    report ignores. Parquet is read with its own schema.
+    report ignores. Other formats (``"parquet"``) are read with their own schema.
     """
     if format == "json":
         reader = spark.read.option("mode", "PERMISSIVE")
