@@ -30,7 +30,7 @@ def normalize(v):
     if isinstance(v, (list, tuple)):
         return tuple(normalize(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, normalize(x)) for k, x in v.items()))
+        return tuple(normalize(x) for x in v.values())
     if hasattr(v, "asDict"):
         return normalize(tuple(v))
     if isinstance(v, datetime.datetime):

@@ -5,15 +5,19 @@ tables put them in a fresh folder under the session's checkpoint folder (see
 :mod:`tweetscope.session`) and return what they wrote, read back.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from .plans import activity, archive, batch, feed, graphs, learning, profiles, reports, sketches, topic as topic_plans
+from . import TOPIC_KEYWORDS
+from . import functions as cols
+from .operators import relational
+from .plans import (activity, archive, batch, feed, graphs, learning, profiles, reports, sketches,
+                    topic as topic_plans)
 from .session import work_dir
+from .sources import sinks, tables
 from .sources.sinks import write_table
 from .sources.tables import load_table
 from .streaming import feed as streams
 
-
 def _tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "tweets")
 
@@ -369,3 +373,154 @@ def flatten_tweets(spark, data_dir):
     path = work_dir(spark, "flatten_tweets") + "/flat"
     write_table(topic_plans.flatten_tweets(_tweets(spark, data_dir)), path)
     return spark.read.parquet(path)
+
+
+# Building blocks over the archive --------------------------------------------
+# Each runs one operator of the library over the whole tweets table.
+
+def read_tweets(spark, data_dir):
+    """Tweets written as JSON Lines and read back with the declared schema."""
+    path = work_dir(spark, "read_tweets") + "/json"
+    _tweets(spark, data_dir).write.mode("overwrite").json(path)
+    return tables.read_tweets(spark, path, format="json")
+
+
+TOPIC_SHARE_SQL = """
+SELECT c.country, c.tweets, coalesce(t.topic_tweets, 0) AS topic_tweets
+FROM (SELECT place.country_code AS country, count(*) AS tweets
+      FROM tweetscope_tweets WHERE place.country_code IS NOT NULL GROUP BY place.country_code) c
+LEFT JOIN (SELECT country, count(*) AS topic_tweets FROM tweetscope_topic GROUP BY country) t
+  ON c.country = t.country
+"""
+
+
+def register_views(spark, data_dir):
+    """SQL over the tweets and topic views: tweets and topic tweets per country."""
+    tweets = _tweets(spark, data_dir)
+    tables.register_views(tweetscope_tweets=tweets, tweetscope_topic=topic_plans.topic_view(tweets))
+    return spark.sql(TOPIC_SHARE_SQL)
+
+
+def write_report(spark, data_dir):
+    """The country report written as a table and read back."""
+    path = work_dir(spark, "write_report") + "/tweets_by_country"
+    sinks.write_report(reports.tweets_by_country(_topic(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def require_present(spark, data_dir):
+    """Tweets whose language and text are both present."""
+    rows = _tweets(spark, data_dir).select(F.col("id").alias("tweet_id"), "lang", "text")
+    return relational.require_present(rows, "lang", "text")
+
+
+def in_country(spark, data_dir):
+    """US topic tweets with their text and profile location."""
+    return topic_plans.in_country(_topic(spark, data_dir), "US").select(
+        F.col("id").alias("tweet_id"), "text", F.col("user.location").alias("location"))
+
+
+def mentions_any(spark, data_dir):
+    """Whether each tweet's text mentions the topic."""
+    return _tweets(spark, data_dir).select(
+        F.col("id").alias("tweet_id"), cols.mentions_any(F.col("text"), TOPIC_KEYWORDS).alias("on_topic"))
+
+
+def verification_label(spark, data_dir):
+    """Each tweet's author verification label."""
+    return _tweets(spark, data_dir).select(
+        F.col("id").alias("tweet_id"), cols.verification_label(F.col("user.verified")).alias("status"))
+
+
+def latest_per_key(spark, data_dir):
+    """Every tweet at its account's greatest created_at text."""
+    rows = _tweets(spark, data_dir).select(F.col("user.id_str").alias("user_id"),
+                                          F.col("id").alias("tweet_id"), "created_at")
+    return relational.latest_per_key(rows, "user_id", "created_at")
+
+
+def _language_counts(spark, data_dir):
+    return relational.count_by(_tweets(spark, data_dir).select("lang"), "lang", name="tweet_count")
+
+
+def count_by(spark, data_dir):
+    """Tweets per language, null included."""
+    return _language_counts(spark, data_dir)
+
+
+def count_present_by(spark, data_dir):
+    """Tweets with a profile location per tagged country."""
+    rows = _tweets(spark, data_dir).select(F.col("place.country_code").alias("country"),
+                                          F.col("user.location").alias("location"))
+    return relational.count_present_by(rows, "country", "location", name="location_count")
+
+
+def max_per_key(spark, data_dir):
+    """Greatest created_at text per account."""
+    rows = _tweets(spark, data_dir).select(F.col("user.id_str").alias("user_id"), "created_at")
+    return relational.max_per_key(rows, "user_id", "created_at", name="latest_created_at")
+
+
+def distinct_rows(spark, data_dir):
+    """Distinct (country code, language) pairs."""
+    rows = _tweets(spark, data_dir).select(F.col("place.country_code").alias("country"), "lang")
+    return relational.distinct_rows(rows, "country", "lang")
+
+
+def with_share(spark, data_dir):
+    """Every language's share of all tweets."""
+    return relational.with_share(_language_counts(spark, data_dir), "tweet_count")
+
+
+def sort_rows(spark, data_dir):
+    """Languages sorted by tweets, busiest first."""
+    return relational.sort_rows(_language_counts(spark, data_dir),
+                                F.desc("tweet_count"), F.asc("lang"))
+
+
+def top_k(spark, data_dir):
+    """The five busiest languages."""
+    return relational.top_k(_language_counts(spark, data_dir), 5, F.desc("tweet_count"), F.asc("lang"))
+
+
+def minute_of_day(spark, data_dir):
+    """Each tweet's minute-of-day text and its decimal hour."""
+    minute = cols.minute_of_day("created_at")
+    return _tweets(spark, data_dir).select(F.col("id").alias("tweet_id"), minute.alias("minute"),
+                                          cols.decimal_hour(minute).alias("hour"))
+
+
+def decimal_hour(spark, data_dir):
+    """Each tweet's creation time of day in decimal hours."""
+    return _tweets(spark, data_dir).select(
+        F.col("id").alias("tweet_id"), cols.decimal_hour(cols.minute_of_day("created_at")).alias("hour"))
+
+
+def signup_year(spark, data_dir):
+    """Each tweet's author sign-up year text."""
+    return _tweets(spark, data_dir).select(
+        F.col("id").alias("tweet_id"), cols.signup_year("user.created_at").alias("year"))
+
+
+def hashtag_texts(spark, data_dir):
+    """Each tweet's hashtag texts, plain and from the full (extended) text."""
+    return _tweets(spark, data_dir).select(
+        F.col("id").alias("tweet_id"), cols.hashtag_texts(F.col("entities")).alias("hashtags"),
+        cols.hashtag_texts(F.col("extended_tweet.entities")).alias("extended_hashtags"))
+
+
+def explode_hashtags(spark, data_dir):
+    """One row per non-null hashtag use."""
+    return topic_plans.explode_hashtags(_tweets(spark, data_dir))
+
+
+def client_name(spark, data_dir):
+    """Each tweet's client app name next to its raw source."""
+    return _tweets(spark, data_dir).select(F.col("id").alias("tweet_id"), "source",
+                                          cols.client_name("source").alias("client"))
+
+
+def lon_lat(spark, data_dir):
+    """Each tweet's point as longitude and latitude."""
+    lon, lat = cols.lon_lat(F.col("coordinates.coordinates"))
+    return _tweets(spark, data_dir).select(F.col("id").alias("tweet_id"), lon.alias("lon"), lat.alias("lat"))
