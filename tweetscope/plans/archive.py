@@ -86,7 +86,7 @@ def archive_by_day(tweets: DataFrame, path: str) -> DataFrame:
     the row count of each day folder written, read back from the folders.
     """
     staged = tweets.withColumn("day", utc_day("created_at"))
-    write_partitions(staged, path, "day")
+    write_partitions(staged, path, "day", spread_by="id")
     written = staged.select("day").distinct()
     stored = tweets.sparkSession.read.parquet(path)
     return (stored.join(written, stored["day"].eqNullSafe(written["day"]), "left_semi")
