@@ -29,9 +29,10 @@ def test_nested_columns_are_pruned(spark, data_dir):
     assert "entities" not in schema and "extended_tweet" not in schema
 
 
-def test_latest_rows_are_limited_before_the_shuffle(spark, data_dir):
+def test_latest_rows_join_back_to_preaggregated_maxima(spark, data_dir):
     text = plan(catalog.top_by_friends(spark, data_dir))
-    assert text.count("WindowGroupLimit") >= 2
+    assert "Window" not in text
+    assert "partial_max" in text and "Join" in text
 
 
 @pytest.mark.parametrize("name", ["tweets_by_location", "top_hashtags", "verified_split",

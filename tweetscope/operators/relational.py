@@ -63,20 +63,18 @@ def with_share(df: DataFrame, value: str, name: str = "share_pct") -> DataFrame:
     return df.withColumn(name, rounded_pct(_col(value), total))
 
 
-def latest_per_key(df: DataFrame, key, order) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """Every row whose ``order`` value is its key's maximum (ties all kept).
 
-    Rows with a null key or order value never qualify. Planned as ``rank() = 1``
-    over a window, which Spark turns into a partial window-group limit before
-    the shuffle, so even a key holding a large share of the rows sends only its
-    per-task maxima across the network.
+    Rows with a null key or order value never qualify. The maxima are found by
+    a partially aggregated ``groupBy`` (one small row per key) and joined back
+    on (key, maximum). The join, unlike a window over the key, can be split by
+    adaptive skew handling when one key's latest rows (for instance many
+    copies of one tweet) hold a large share of the table.
     """
-    key, order = _col(key), _col(order)
-    w = Window.partitionBy(key).orderBy(order.desc())
-    return (df.where(key.isNotNull() & order.isNotNull())
-            .withColumn("_rank", F.rank().over(w))
-            .where(F.col("_rank") == 1)
-            .drop("_rank"))
+    maxima = (df.where(F.col(key).isNotNull() & F.col(order).isNotNull())
+              .groupBy(key).agg(F.max(order).alias(order)))
+    return df.join(maxima, [key, order], "inner").select(*df.columns)
 
 
 def rank_within(df: DataFrame, group, n: int, *order, name: str = "rank") -> DataFrame:
