@@ -34,6 +34,9 @@ MADE_UP = [
     '{"id":4,"user":{"verified":"true"}}',
     '{"id":5,"coordinates":{"coordinates":[1,2]}}',
     '{"foo":1}',
+    '{"id":6} {"id":7}',
+    '{"id":8},{"id":9}',
+    '  {"limit":{"track":2}}  ',
 ]
 
 
@@ -41,14 +44,14 @@ def test_classification_of_made_up_lines(spark):
     kinds = [r.kind for r in parser.classify(_lines(spark, MADE_UP)).orderBy("line_id").collect()]
     assert kinds == ["tweet", "blank", "blank", "unparsable", "unparsable", "unparsable",
                      "notice", "notice", "notice", "not_tweet", "bad_type", "bad_type",
-                     "tweet", "not_tweet"]
+                     "tweet", "not_tweet", "unparsable", "unparsable", "notice"]
     rows = feed.feed_rows(_lines(spark, MADE_UP)).orderBy("line_id").collect()
     assert [r.tweet_id for r in rows] == [1, 5]
     assert rows[0].text == "café Corona" and rows[0].country == "FR"
     notices = feed.feed_notices(_lines(spark, MADE_UP)).orderBy("line_id").collect()
     assert [(n.kind, n.status_id, n.user_id, n.track, n.notice_ms, n.percent_full) for n in notices] == [
         ("delete", 1, 7, None, 1584666000000, None), ("limit", None, None, 5, 1584666000001, None),
-        ("warning", None, None, None, None, 90)]
+        ("warning", None, None, None, None, 90), ("limit", None, None, 2, None, None)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
