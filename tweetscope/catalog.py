@@ -188,6 +188,14 @@ def user_activity_summary(spark, data_dir):
     return activity.user_activity_summary(_tweets(spark, data_dir))
 
 
+def topic_daily_share(spark, data_dir):
+    return activity.topic_daily_share(_tweets(spark, data_dir))
+
+
+def normalized_locations(spark, data_dir):
+    return activity.normalized_locations(_topic(spark, data_dir))
+
+
 def weekday_hour_counts(spark, data_dir):
     return activity.weekday_hour_counts(_topic(spark, data_dir))
 

@@ -1,6 +1,6 @@
 """Per-country, per-language, per-account and per-hashtag activity summaries."""
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from .. import TOPIC_KEYWORDS
 from ..functions.shares import rounded_pct
@@ -273,3 +273,40 @@ def geo_place_mismatch(tweets: DataFrame, places: DataFrame) -> DataFrame:
     return (joined.where(~inside(F.col("lon"), F.col("lat")))
             .select("tweet_id", "place_id", "lon", "lat",
                     inside(F.col("lat"), F.col("lon")).alias("swapped")))
+
+
+def topic_daily_share(tweets: DataFrame, keywords=TOPIC_KEYWORDS) -> DataFrame:
+    """Per UTC day: all tweets, place-tagged tweets, topic tweets and the topic
+    share of the place-tagged ones (null on a day without tagged tweets)."""
+    rows = (tweets.select(utc_day("created_at").alias("day"),
+                          F.col("place.country_code").isNotNull().alias("placed"),
+                          _is_topic(keywords).alias("topic"))
+            .where(F.col("day").isNotNull()))
+    counts = rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("tweets"),
+        F.count_if("placed").alias("placed_tweets"),
+        F.count_if("topic").alias("topic_tweets"))
+    return counts.withColumn("topic_pct", F.when(F.col("placed_tweets") > 0,
+                                                 rounded_pct("topic_tweets", "placed_tweets")))
+
+
+def normalized_location(location) -> Column:
+    """Profile location with runs of whitespace collapsed, trimmed and case-folded."""
+    collapsed = F.regexp_replace(F.col(location) if isinstance(location, str) else location,
+                                 r"[ \t\r\n]+", " ")
+    return fold_case(F.trim(collapsed))
+
+
+def normalized_locations(topic: DataFrame, country: str = "US", n: int | None = 12) -> DataFrame:
+    """One country's topic tweets per normalised profile location, most frequent first.
+
+    Unlike the raw location report, ' Austin ' and 'austin' count together;
+    empty locations are left out. Shares are of the kept rows.
+    """
+    rows = (topic.where(F.col("place.country_code") == F.lit(country))
+            .select(normalized_location(F.col("user.location")).alias("location"))
+            .where(F.col("location").isNotNull() & (F.col("location") != "")))
+    kept = top_k(rows.groupBy("location").agg(F.count(F.lit(1)).alias("tweet_count")), n,
+                 F.desc("tweet_count"), F.asc("location"))
+    return (kept.withColumn("share_pct", rounded_pct("tweet_count", F.sum("tweet_count").over(Window.partitionBy())))
+            .orderBy(F.desc("tweet_count"), F.asc("location")))
