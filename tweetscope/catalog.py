@@ -18,6 +18,7 @@ from .sources.sinks import write_table
 from .sources.tables import load_table
 from .streaming import feed as streams
 
+
 def _tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "tweets")
 
