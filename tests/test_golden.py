@@ -96,3 +96,19 @@ def test_keywords_match_literally(spark):
     from tweetscope.functions import mentions_any
     assert [r[0] for r in df.select(mentions_any("text", ["0% c", "co_ona"])).collect()] == [True, True, False]
     assert df.where(F.col("text").isNull()).count() == 0
+
+
+def test_short_point_arrays(spark):
+    # Made-up topic rows: one complete point, one with a single element, one empty.
+    rows = [("corona", "US", [1.5, 2.5]), ("corona", "US", [3.0]), ("corona", "US", [])]
+    df = spark.createDataFrame(rows, "text string, cc string, c array<double>").select(
+        "text", F.struct(F.col("cc").alias("country_code")).alias("place"),
+        F.struct(F.col("c").alias("coordinates")).alias("coordinates"))
+    assert sorted(rows_of(reports.geo_points(df)), key=repr) == sorted(
+        [(1.5, 2.5), (3.0, None), (None, None)], key=repr)
+    assert rows_of(reports.geo_density(df)) == [(1, 2, 1)]
+    assert [r[:2] for r in rows_of(reports.geo_mercator(df))] == [(1.5, 2.5)]
+
+
+def rows_of(df):
+    return [tuple(r) for r in df.collect()]
