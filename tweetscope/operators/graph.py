@@ -1,7 +1,7 @@
 """Iterative graph operators as DataFrame loops.
 
 Each round is a join plus an aggregation over the whole graph, run by Spark;
-the driver only checks a convergence count. Each round's state (one row per
+the Spark driver only reads a convergence count. Each round's state (one row per
 node, small next to the edges) is written to the shared checkpoint folder
 (``DataFrame.checkpoint``), which cuts the lineage: a lost executor costs one
 round, not the whole history. Edge tables are partitioned once by their join
