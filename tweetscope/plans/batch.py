@@ -7,6 +7,9 @@ from ..sources.sinks import write_report, write_table
 from . import reports
 from .topic import topic_rows
 
+# Top-level columns the topic reports read; the staged topic table keeps only these.
+TOPIC_COLUMNS = ("created_at", "text", "retweet_count", "user", "place", "coordinates")
+
 # Report name -> (reads topic rows?, report function with default parameters).
 REPORTS = {
     "tweets_by_country": (True, reports.tweets_by_country),
@@ -26,8 +29,8 @@ def report_batch(tweets: DataFrame, out_dir: str, names=None, keywords=TOPIC_KEY
     """Write the chosen reports (default: all ten) as tables under ``out_dir``.
 
     Unknown names fail before anything is written. The topic rows are written
-    once to ``out_dir/_topic`` and every topic report reads that table, so the
-    archive is filtered once per run. Each report replaces its own earlier
+    once to ``out_dir/_topic`` (only the columns topic reports read) and every
+    topic report reads that table, so the archive is filtered once per run. Each report replaces its own earlier
     output. Returns ``report, row_count`` as read back from the written tables.
     """
     names = list(REPORTS) if names is None else list(names)
@@ -37,7 +40,7 @@ def report_batch(tweets: DataFrame, out_dir: str, names=None, keywords=TOPIC_KEY
     spark = tweets.sparkSession
     topic = None
     if any(REPORTS[n][0] for n in names):
-        write_table(topic_rows(tweets, keywords), f"{out_dir}/_topic")
+        write_table(topic_rows(tweets, keywords).select(*TOPIC_COLUMNS), f"{out_dir}/_topic")
         topic = spark.read.parquet(f"{out_dir}/_topic")
     counts = []
     for name in names:
