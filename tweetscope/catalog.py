@@ -356,8 +356,8 @@ def stream_hashtag_counts(spark, data_dir):
 
 def stream_dedup_tweets(spark, data_dir):
     out = work_dir(spark, "stream_dedup_tweets")
-    streams.start_dedup(_feed_stream(spark, data_dir), out + "/firsts", out + "/checkpoint")
-    return spark.read.parquet(out + "/firsts")
+    streams.start_dedup(_feed_stream(spark, data_dir), out + "/tables", out + "/checkpoint")
+    return streams.first_deliveries(spark, out + "/tables")
 
 
 def stream_live_tweets(spark, data_dir):
