@@ -28,6 +28,18 @@ KINDS = ("tweet", "notice", "blank", "unparsable", "not_tweet", "bad_type")
 QUARANTINE_KINDS = ("blank", "unparsable", "not_tweet", "bad_type")
 
 
+def single_json_value(text: Column) -> Column:
+    """The line's JSON value as a variant, or null unless it holds exactly one.
+
+    Parsing the line inside [...] and requiring one element rejects lines
+    holding more than one JSON value ("{...} {...}"), which a plain parse
+    would read as their first value.
+    """
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))),
+                               "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.element_at(values, 1))
+
+
 def classify(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``kind``, the parsed variant ``_json``, its top-level keys ``_keys``
     and the typed tweet struct ``tweet`` (null unless the line has an integer id).
@@ -36,14 +48,8 @@ def classify(lines: DataFrame, line: str = "line") -> DataFrame:
     parsed again, with the declared schema.
     """
     text = F.col(line)
-    # Parsing the line inside [...] and requiring one element rejects lines
-    # holding more than one JSON value ("{...} {...}"), which a plain parse
-    # would read as their first value.
-    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))),
-                               "$", "array<variant>")
-    single = F.when(F.size(values) == 1, F.element_at(values, 1))
     fields = F.try_variant_get(F.col("_json"), "$", "map<string,variant>")
-    staged = (lines.withColumn("_json", single)
+    staged = (lines.withColumn("_json", single_json_value(text))
               .withColumn("_keys", F.map_keys(fields))
               .withColumn("_id_type", F.schema_of_variant(fields["id"])))
     has_integer_id = F.coalesce(F.col("_id_type") == "BIGINT", F.lit(False))
