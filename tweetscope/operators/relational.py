@@ -15,6 +15,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add column ``name`` so that ``value`` is evaluated once per row.
+
+    The value is produced by a generator over a one-element array. The
+    optimizer does not copy generator output into later expressions, which it
+    does with ordinary projections when it collapses them or pushes filters
+    below them; an expensive value (a JSON parse, a timestamp read through
+    regular expressions) read several times is then computed once.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def require_present(df: DataFrame, *cols) -> DataFrame:
     """Rows where every given column is not null; empty strings stay."""
     for c in cols:

@@ -6,7 +6,8 @@ from .. import TOPIC_KEYWORDS
 from ..functions.shares import rounded_pct
 from ..functions.text import client_name, fold_case, mentions_any
 from ..functions.time import hour_start, parse_tweet_time, utc_day
-from ..operators.relational import bounded_broadcast, latest_per_key, rank_within, top_k
+from ..operators.relational import (bounded_broadcast, latest_per_key, rank_within, top_k,
+                                    with_column_once)
 from .topic import explode_hashtags
 
 # Spellings of the topic words whose counts show what the case-sensitive topic
@@ -38,9 +39,10 @@ def country_language_pairs(tweets: DataFrame) -> DataFrame:
 
 def daily_country_counts(topic: DataFrame) -> DataFrame:
     """Topic tweets and posting accounts per UTC day and country."""
-    rows = topic.select(utc_day("created_at").alias("day"),
-                        F.col("place.country_code").alias("country"),
-                        F.col("user.id").alias("user_id")).where(F.col("day").isNotNull())
+    rows = with_column_once(
+        topic.select("created_at", F.col("place.country_code").alias("country"),
+                     F.col("user.id").alias("user_id")),
+        "day", utc_day("created_at")).where(F.col("day").isNotNull())
     return rows.groupBy("day", "country").agg(
         F.count(F.lit(1)).alias("tweet_count"), F.countDistinct("user_id").alias("user_count"))
 
@@ -55,9 +57,10 @@ def dedup_tweets(tweets: DataFrame) -> DataFrame:
     arrays.
     """
     text = F.to_json(F.struct(*[F.col(c) for c in tweets.columns]))
-    fingerprint = F.struct(F.xxhash64(text).alias("h1"),
-                           F.xxhash64(F.lit("salt"), text).alias("h2"))
-    return tweets.groupBy(F.col("id").alias("tweet_id")).agg(
+    rows = with_column_once(tweets, "_row_json", text)
+    fingerprint = F.struct(F.xxhash64("_row_json").alias("h1"),
+                           F.xxhash64(F.lit("salt"), F.col("_row_json")).alias("h2"))
+    return rows.groupBy(F.col("id").alias("tweet_id")).agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct(fingerprint).alias("versions"),
         F.max("retweet_count").alias("retweet_count"),
@@ -89,10 +92,11 @@ def hashtag_by_country(tweets: DataFrame, n: int = 5) -> DataFrame:
 
 def hourly_hashtag_trends(tweets: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` leading case-folded hashtags of every UTC hour."""
-    ts = parse_tweet_time("created_at")
-    uses = (tweets.select(hour_start(ts).alias("hour"),
-                          F.explode(F.col("entities.hashtags.text")).alias("tag"))
-            .where(F.col("hour").isNotNull() & F.col("tag").isNotNull())
+    timed = with_column_once(tweets.select("created_at", F.col("entities.hashtags.text").alias("_tags")),
+                             "_ts", parse_tweet_time("created_at"))
+    uses = (timed.where(F.col("_ts").isNotNull())
+            .select(hour_start("_ts").alias("hour"), F.explode("_tags").alias("tag"))
+            .where(F.col("tag").isNotNull())
             .withColumn("tag", fold_case("tag")))
     counts = uses.groupBy("hour", "tag").agg(F.count(F.lit(1)).alias("uses"))
     ranked = rank_within(counts, "hour", n, F.desc("uses"), F.asc("tag"), name="tag_rank")
@@ -124,9 +128,9 @@ def keyword_variant_counts(tweets: DataFrame, variants=KEYWORD_VARIANTS) -> Data
 
 def latest_tweet_per_user(tweets: DataFrame) -> DataFrame:
     """Each account's latest tweet in time (all rows at the maximum), with profile fields."""
-    rows = tweets.select(
-        F.col("user.id").alias("user_id"), F.col("id").alias("tweet_id"),
-        parse_tweet_time("created_at").alias("created_ts"),
+    timed = with_column_once(tweets, "created_ts", parse_tweet_time("created_at"))
+    rows = timed.select(
+        F.col("user.id").alias("user_id"), F.col("id").alias("tweet_id"), "created_ts",
         F.col("user.screen_name").alias("screen_name"), F.col("user.name").alias("name"),
         F.col("user.location").alias("location"), F.col("user.verified").alias("verified"),
         F.col("user.followers_count").alias("followers_count"),
@@ -191,10 +195,10 @@ def retweet_share_by_language(tweets: DataFrame) -> DataFrame:
 
 def signup_cohort_activity(tweets: DataFrame) -> DataFrame:
     """Accounts and tweets per sign-up year cohort (year of the parsed sign-up time)."""
-    rows = (tweets.where(F.col("user.id").isNotNull())
-            .select(F.year(parse_tweet_time("user.created_at")).alias("signup_year"),
-                    F.col("user.id").alias("user_id"))
-            .where(F.col("signup_year").isNotNull()))
+    rows = with_column_once(
+        tweets.where(F.col("user.id").isNotNull())
+        .select(F.col("user.id").alias("user_id"), F.col("user.created_at").alias("signup_at")),
+        "signup_year", F.year(parse_tweet_time("signup_at"))).where(F.col("signup_year").isNotNull())
     counts = rows.groupBy("signup_year").agg(
         F.countDistinct("user_id").alias("accounts"), F.count(F.lit(1)).alias("tweets"))
     return counts.select(F.col("signup_year").cast("int"), "accounts", "tweets",
@@ -228,8 +232,8 @@ def user_activity_summary(tweets: DataFrame, keywords=TOPIC_KEYWORDS) -> DataFra
 
 def weekday_hour_counts(topic: DataFrame) -> DataFrame:
     """Topic tweets by ISO weekday (1 = Monday) and UTC hour of the parsed time."""
-    ts = parse_tweet_time("created_at")
-    rows = (topic.select(ts.alias("ts")).where(F.col("ts").isNotNull())
+    rows = (with_column_once(topic.select("created_at"), "ts", parse_tweet_time("created_at"))
+            .where(F.col("ts").isNotNull())
             .select((F.weekday("ts") + 1).cast("int").alias("weekday"),
                     F.hour("ts").cast("int").alias("hour")))
     return rows.groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("tweet_count"))
@@ -278,9 +282,10 @@ def geo_place_mismatch(tweets: DataFrame, places: DataFrame) -> DataFrame:
 def topic_daily_share(tweets: DataFrame, keywords=TOPIC_KEYWORDS) -> DataFrame:
     """Per UTC day: all tweets, place-tagged tweets, topic tweets and the topic
     share of the place-tagged ones (null on a day without tagged tweets)."""
-    rows = (tweets.select(utc_day("created_at").alias("day"),
-                          F.col("place.country_code").isNotNull().alias("placed"),
-                          _is_topic(keywords).alias("topic"))
+    rows = (with_column_once(tweets.select("created_at",
+                                           F.col("place.country_code").isNotNull().alias("placed"),
+                                           _is_topic(keywords).alias("topic")),
+                             "day", utc_day("created_at"))
             .where(F.col("day").isNotNull()))
     counts = rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("tweets"),

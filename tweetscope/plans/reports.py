@@ -12,7 +12,7 @@ from ..functions.geo import grid_cell, lon_lat, mercator_x, mercator_y
 from ..functions.shares import verification_label
 from ..functions.text import client_name
 from ..functions.time import decimal_hour, minute_of_day, parse_tweet_time, signup_year
-from ..operators.relational import count_by, latest_per_key, top_k, with_share
+from ..operators.relational import count_by, latest_per_key, top_k, with_column_once, with_share
 from .topic import explode_hashtags, in_country
 
 
@@ -120,9 +120,11 @@ def top_by_friends(tweets: DataFrame, n: int | None = 10, latest_by: str = "text
         order = parse_tweet_time("created_at")
     else:
         raise ValueError(f"latest_by must be 'text' or 'time', not {latest_by!r}")
-    rows = tweets.select(F.col("user.id_str").alias("_account"), order.alias("_order"),
-                         F.col("user.screen_name").alias("screen_name"),
-                         F.col("user.friends_count").alias("friends_count"))
+    rows = with_column_once(
+        tweets.select(F.col("user.id_str").alias("_account"), "created_at",
+                      F.col("user.screen_name").alias("screen_name"),
+                      F.col("user.friends_count").alias("friends_count")),
+        "_order", order)
     latest = latest_per_key(rows, "_account", "_order").select("screen_name", "friends_count")
     return top_k(latest, n, F.desc_nulls_last("friends_count"), F.asc("screen_name"))
 

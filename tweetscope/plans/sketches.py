@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ..functions.text import fold_case
 from ..functions.time import utc_day
+from ..operators.relational import with_column_once
 from ..operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 
 
@@ -33,7 +34,9 @@ def approx_friends_quantiles(tweets: DataFrame) -> DataFrame:
 
 def approx_distinct_hashtags_by_day(tweets: DataFrame) -> DataFrame:
     """Estimated distinct case-folded hashtags per UTC day."""
-    uses = (tweets.select(utc_day("created_at").alias("day"),
-                          F.explode(F.col("entities.hashtags.text")).alias("tag"))
-            .where(F.col("day").isNotNull() & F.col("tag").isNotNull()))
+    dated = with_column_once(tweets.select("created_at", F.col("entities.hashtags.text").alias("_tags")),
+                             "day", utc_day("created_at"))
+    uses = (dated.where(F.col("day").isNotNull())
+            .select("day", F.explode("_tags").alias("tag"))
+            .where(F.col("tag").isNotNull()))
     return uses.groupBy("day").agg(approx_distinct(fold_case("tag")).alias("approx_tags"))

@@ -18,6 +18,7 @@ is row-local, so the same functions serve batch loads and streams.
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
+from ..operators.relational import with_column_once
 from .schema import TWEET_SCHEMA
 
 CORRUPT = "_corrupt_record"
@@ -48,16 +49,16 @@ def classify(lines: DataFrame, line: str = "line") -> DataFrame:
     parsed again, with the declared schema.
     """
     text = F.col(line)
+    parsed = with_column_once(lines, "_json", single_json_value(text))
     fields = F.try_variant_get(F.col("_json"), "$", "map<string,variant>")
-    staged = (lines.withColumn("_json", single_json_value(text))
-              .withColumn("_keys", F.map_keys(fields))
+    staged = (parsed.withColumn("_keys", F.map_keys(fields))
               .withColumn("_id_type", F.schema_of_variant(fields["id"])))
     has_integer_id = F.coalesce(F.col("_id_type") == "BIGINT", F.lit(False))
     notice = F.lit(False)
     for k in NOTICE_KEYS:
         notice = notice | F.array_contains(F.col("_keys"), k)
-    with_tweet = staged.withColumn(
-        "tweet", F.when(has_integer_id, F.from_json(text, PARSE_SCHEMA, PARSE_OPTIONS)))
+    with_tweet = with_column_once(
+        staged, "tweet", F.when(has_integer_id, F.from_json(text, PARSE_SCHEMA, PARSE_OPTIONS)))
     kind = (F.when(text.rlike(r"^[ \t\r\n]*$"), "blank")
             .when(F.col("_json").isNull() | F.col("_keys").isNull(), "unparsable")
             .when(notice, "notice")
