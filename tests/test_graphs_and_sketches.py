@@ -115,7 +115,9 @@ def test_reply_depth(spark, odd_tweets):
     assert got == {k: (*walk(k), replies[k]) for k in parent}
 
 
-def test_approx_bounds(spark, odd_tweets):
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_approx_bounds(spark, data_root, scale):
+    odd_tweets = load_table(spark, os.path.join(data_root, scale), "tweets")
     topic = topic_rows(odd_tweets)
     exact = {r.c: r.n for r in topic.groupBy(F.col("place.country_code").alias("c"))
              .agg(F.countDistinct("user.id").alias("n")).collect()}
@@ -168,3 +170,16 @@ def test_hotspots_cover_every_complete_point(spark, odd_tweets):
     points = topic.where(F.get(F.col("coordinates.coordinates"), 0).isNotNull()
                          & F.get(F.col("coordinates.coordinates"), 1).isNotNull()).count()
     assert clusters.agg(F.sum("tweet_count")).first()[0] == points
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_approx_distinct_hashtags_by_day(spark, data_root, scale):
+    tweets = load_table(spark, os.path.join(data_root, scale), "tweets")
+    from tweetscope.functions.time import utc_day
+    exact = {r.day: r.n for r in tweets.select(utc_day("created_at").alias("day"),
+                                               F.explode("entities.hashtags.text").alias("t"))
+             .where("day is not null and t is not null")
+             .groupBy("day").agg(F.countDistinct(F.lower("t")).alias("n")).collect()}
+    approx = {r.day: r.approx_tags for r in sketches.approx_distinct_hashtags_by_day(tweets).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
