@@ -112,3 +112,8 @@ def test_short_point_arrays(spark):
 
 def rows_of(df):
     return [tuple(r) for r in df.collect()]
+
+
+def test_uncut_shares_use_a_distributed_total(golden):
+    got = rows(reports.tweets_by_language(golden, n=None))
+    assert got == [("en", 3, 42.9), ("es", 2, 28.6), ("fr", 2, 28.6)]

@@ -478,7 +478,7 @@ def distinct_rows(spark, data_dir):
 
 def with_share(spark, data_dir):
     """Every language's share of all tweets."""
-    return relational.with_share(_language_counts(spark, data_dir), "tweet_count")
+    return relational.with_share(_language_counts(spark, data_dir), "tweet_count", bounded=False)
 
 
 def sort_rows(spark, data_dir):

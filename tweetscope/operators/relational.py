@@ -65,13 +65,18 @@ def top_k(df: DataFrame, n, *order) -> DataFrame:
     return ordered if n is None else ordered.limit(int(n))
 
 
-def with_share(df: DataFrame, value: str, name: str = "share_pct") -> DataFrame:
+def with_share(df: DataFrame, value: str, name: str = "share_pct", bounded: bool = True) -> DataFrame:
     """Add each row's percentage of ``value`` summed over all rows of ``df``.
 
-    Meant for already-cut results (a top-k or a handful of groups): the total
-    is a window over the whole frame, which Spark runs in one task.
+    For an already-cut result (a top-k or a handful of groups) the total is a
+    window over the whole frame, which Spark runs in one task. With
+    ``bounded=False`` the total is first computed by a distributed aggregate
+    and used as a constant, so no task holds the whole frame.
     """
-    total = F.sum(_col(value)).over(Window.partitionBy())
+    if bounded:
+        total = F.sum(_col(value)).over(Window.partitionBy())
+    else:
+        total = F.lit(df.agg(F.sum(_col(value))).first()[0] or 0)
     return df.withColumn(name, rounded_pct(_col(value), total))
 
 

@@ -1,13 +1,13 @@
 """Per-country, per-language, per-account and per-hashtag activity summaries."""
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from .. import TOPIC_KEYWORDS
 from ..functions.shares import rounded_pct
 from ..functions.text import client_name, fold_case, mentions_any
 from ..functions.time import hour_start, parse_tweet_time, utc_day
 from ..operators.relational import (bounded_broadcast, latest_per_key, rank_within, top_k,
-                                    with_column_once)
+                                    with_column_once, with_share)
 from .topic import explode_hashtags
 
 # Spellings of the topic words whose counts show what the case-sensitive topic
@@ -313,5 +313,5 @@ def normalized_locations(topic: DataFrame, country: str = "US", n: int | None =
             .where(F.col("location").isNotNull() & (F.col("location") != "")))
     kept = top_k(rows.groupBy("location").agg(F.count(F.lit(1)).alias("tweet_count")), n,
                  F.desc("tweet_count"), F.asc("location"))
-    return (kept.withColumn("share_pct", rounded_pct("tweet_count", F.sum("tweet_count").over(Window.partitionBy())))
+    return (with_share(kept, "tweet_count", bounded=n is not None)
             .orderBy(F.desc("tweet_count"), F.asc("location")))

@@ -29,7 +29,8 @@ def tweets_by_location(topic: DataFrame, country: str = "US", n: int | None = 12
             .select(F.col("user.location").alias("location")))
     kept = top_k(count_by(rows, "location", name="tweet_count"), n,
                  F.desc("tweet_count"), F.asc("location"))
-    return with_share(kept, "tweet_count").orderBy(F.desc("tweet_count"), F.asc("location"))
+    return (with_share(kept, "tweet_count", bounded=n is not None)
+            .orderBy(F.desc("tweet_count"), F.asc("location")))
 
 
 def tweets_by_language(tweets: DataFrame, n: int | None = 5) -> DataFrame:
@@ -37,7 +38,7 @@ def tweets_by_language(tweets: DataFrame, n: int | None = 5) -> DataFrame:
     rows = tweets.where(F.col("lang").isNotNull()).select("lang")
     kept = top_k(count_by(rows, "lang", name="tweet_count"), n,
                  F.desc("tweet_count"), F.asc("lang"))
-    return with_share(kept, "tweet_count").orderBy(F.desc("tweet_count"), F.asc("lang"))
+    return with_share(kept, "tweet_count", bounded=n is not None).orderBy(F.desc("tweet_count"), F.asc("lang"))
 
 
 def tweets_by_minute(topic: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def top_hashtags(tweets: DataFrame, n: int | None = 9) -> DataFrame:
     uses = explode_hashtags(tweets).select("hashtag")
     kept = top_k(count_by(uses, "hashtag", name="use_count"), n,
                  F.desc("use_count"), F.asc("hashtag"))
-    return with_share(kept, "use_count").orderBy(F.desc("use_count"), F.asc("hashtag"))
+    return (with_share(kept, "use_count", bounded=n is not None)
+            .orderBy(F.desc("use_count"), F.asc("hashtag")))
 
 
 def signup_years(tweets: DataFrame, n: int | None = 10, unit: str = "tweets") -> DataFrame:
