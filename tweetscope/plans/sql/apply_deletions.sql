@@ -1,6 +1,6 @@
 -- Archive rows whose id no delete notice of the feed names.
-WITH d AS (SELECT DISTINCT TRY_CAST(json_extract_string(line, '$.delete.status.id') AS BIGINT) AS id
-           FROM feed_lines
-           WHERE json_valid(line) AND json_type(line) = 'OBJECT' AND json_exists(line, '$.delete'))
+WITH v AS (SELECT CASE WHEN json_valid(line) THEN line END AS j FROM feed_lines),
+     d AS (SELECT DISTINCT TRY_CAST(json_extract_string(j, '$.delete.status.id') AS BIGINT) AS id
+           FROM v WHERE json_type(j) = 'OBJECT' AND list_contains(json_keys(j), 'delete'))
 SELECT id AS tweet_id, "user".id AS user_id, created_at FROM tweets
 WHERE id NOT IN (SELECT id FROM d WHERE id IS NOT NULL)
