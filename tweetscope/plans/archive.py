@@ -13,14 +13,18 @@ def archive_table(tweets: DataFrame) -> DataFrame:
     """The keyed archive: one row per tweet id with its greatest counts.
 
     Descriptive fields come from one of the id's rows; rows of an id normally
-    agree, and when they do not, the row with the least non-null
-    ``created_at`` text is taken, so the choice is deterministic. ``origin``
-    is ``archive``.
+    agree, and when they do not, the row that is least in (created_at,
+    user_id, text, lang, country) order with present values before missing
+    ones is taken, so the choice is deterministic and prefers complete rows.
+    ``origin`` is ``archive``.
     """
+    fields = [F.col("created_at"), F.col("user.id").alias("user_id"), F.col("text"),
+              F.col("lang"), F.col("place.country_code").alias("country")]
+    ordered = []
+    for i, c in enumerate(fields):
+        ordered += [c.isNull().alias(f"_missing{i}"), c]
     return tweets.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("tweet_id")).agg(
-        F.min(F.struct(F.col("created_at").isNull().alias("_missing"), F.col("created_at"),
-                       F.col("user.id").alias("user_id"), F.col("text"),
-                       F.col("lang"), F.col("place.country_code").alias("country"))).alias("_a"),
+        F.min(F.struct(*ordered)).alias("_a"),
         F.max("retweet_count").alias("retweet_count"),
         F.max("favorite_count").alias("favorite_count"),
     ).select("tweet_id", "_a.created_at", "_a.user_id", "_a.text", "_a.lang", "_a.country",
