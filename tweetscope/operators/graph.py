@@ -65,7 +65,7 @@ def with_component_size(labels: DataFrame, node: str, component: str = "componen
     return labels.join(sizes, component).select(node, component, "size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """PageRank over weighted directed edges ``src, dst, weight``.
 
     rank(v) = (1 - d) / N + d * (sum of rank(u) * w(u, v) / W(u) over in-edges
