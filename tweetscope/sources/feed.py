@@ -25,7 +25,6 @@ CORRUPT = "_corrupt_record"
 PARSE_SCHEMA = T.StructType(TWEET_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType(), True)])
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 NOTICE_KEYS = ("delete", "limit", "warning")
-KINDS = ("tweet", "notice", "blank", "unparsable", "not_tweet", "bad_type")
 QUARANTINE_KINDS = ("blank", "unparsable", "not_tweet", "bad_type")
 
 
