@@ -117,3 +117,12 @@ def rows_of(df):
 def test_uncut_shares_use_a_distributed_total(golden):
     got = rows(reports.tweets_by_language(golden, n=None))
     assert got == [("en", 3, 42.9), ("es", 2, 28.6), ("fr", 2, 28.6)]
+
+
+def test_register_views_for_sql(spark, golden):
+    from tweetscope.sources.tables import register_views
+    register_views(golden, topic_view(golden))
+    got = spark.sql("SELECT country, count(*) AS n FROM topic GROUP BY country ORDER BY n DESC, country").collect()
+    assert [tuple(r) for r in got] == [("US", 3), ("FR", 1), ("GB", 1)]
+    # Eight tweets plus the truncated line and the non-tweet object; the blank line is skipped.
+    assert spark.sql("SELECT count(*) FROM tweets").first()[0] == 10

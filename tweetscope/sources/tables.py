@@ -38,7 +38,14 @@ def read_tweets(spark: SparkSession, path: str, format: str = "json",
     return spark.read.format(format).load(path)
 
 
-def register_views(**frames: DataFrame) -> None:
-    """Name DataFrames as temporary views so SQL can be layered on them."""
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
+def register_views(tweets: DataFrame | None = None, topic: DataFrame | None = None,
+                   **frames: DataFrame) -> None:
+    """Name DataFrames as temporary views so SQL can be layered on them.
+
+    ``tweets`` and ``topic`` become the views ``tweets`` and ``topic``; any
+    other keyword becomes a view of that name.
+    """
+    named = {"tweets": tweets, "topic": topic, **frames}
+    for name, frame in named.items():
+        if frame is not None:
+            frame.createOrReplaceTempView(name)
