@@ -39,8 +39,16 @@ def fit_text_classifier(train: DataFrame, tokens: str, label: str) -> PipelineMo
 
 
 def fit_kmeans(points: DataFrame, cols: list[str], k: int, seed: int = 7):
-    """k-means (k-means|| initialisation, Lloyd iterations run by Spark) on ``cols``."""
+    """k-means (k-means|| initialisation, Lloyd iterations run by Spark) on ``cols``.
+
+    The assembled points are persisted for the fit, since every iteration
+    reads them, and released afterwards.
+    """
     assembled = VectorAssembler(inputCols=cols, outputCol="_point").transform(points)
-    model = KMeans(k=k, seed=seed, featuresCol="_point", predictionCol="cluster",
-                   maxIter=50).fit(assembled)
+    cached = assembled.select("_point").persist()
+    try:
+        model = KMeans(k=k, seed=seed, featuresCol="_point", predictionCol="cluster",
+                       maxIter=50).fit(cached)
+    finally:
+        cached.unpersist()
     return model, model.transform(assembled)
