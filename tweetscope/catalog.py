@@ -13,7 +13,7 @@ from .operators import relational
 from .plans import (activity, archive, batch, feed, graphs, learning, profiles, reports, sketches,
                     topic as topic_plans)
 from .session import work_dir
-from .sources import sinks, tables
+from .sources import feed as feed_parser, sinks, tables
 from .sources.sinks import write_table
 from .sources.tables import load_table
 from .streaming import feed as streams
@@ -261,11 +261,9 @@ def feed_late_arrivals(spark, data_dir):
 
 def archive_upsert(spark, data_dir):
     out = work_dir(spark, "archive_upsert")
-    load = out + "/load"
-    feed.feed_ingest(_lines(spark, data_dir), load)
+    loaded = feed_parser.loaded_tweets(feed_parser.classify(_lines(spark, data_dir)))
     archive.write_archive(archive.archive_table(_tweets(spark, data_dir)), out + "/archive-v1")
-    merged = archive.merge_feed(spark.read.parquet(out + "/archive-v1"),
-                                spark.read.parquet(load + "/tweets"))
+    merged = archive.merge_feed(spark.read.parquet(out + "/archive-v1"), loaded)
     archive.write_archive(merged, out + "/archive-v2")
     return spark.read.parquet(out + "/archive-v2")
 
