@@ -156,3 +156,12 @@ def test_catalog_writes_flat_table(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     flat = catalog.flatten_tweets(spark, data_dir)
     assert flat.count() == load_table(spark, data_dir, "tweets").count()
+
+
+def test_extending_history_with_older_snapshots(spark, data_root):
+    snaps = load_table(spark, os.path.join(data_root, "sf0.01"), "profiles")
+    cut = "2020-04-01 00:00:00"
+    late = snaps.where(F.col("fetched_at") >= F.lit(cut).cast("timestamp_ntz"))
+    early = snaps.where(F.col("fetched_at") < F.lit(cut).cast("timestamp_ntz"))
+    extended = profiles.extend_profile_history(profiles.profile_history(late), early)
+    assert sorted(extended.collect()) == sorted(profiles.profile_history(snaps).collect())
