@@ -1,5 +1,7 @@
 """The report batch job: derive the topic rows once, write each chosen report."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from .. import TOPIC_KEYWORDS
@@ -25,13 +27,17 @@ REPORTS = {
 }
 
 
-def report_batch(tweets: DataFrame, out_dir: str, names=None, keywords=TOPIC_KEYWORDS) -> DataFrame:
+def report_batch(tweets: DataFrame, out_dir: str, names=None, keywords=TOPIC_KEYWORDS,
+                 parallelism: int = 4) -> DataFrame:
     """Write the chosen reports (default: all ten) as tables under ``out_dir``.
 
     Unknown names fail before anything is written. The topic rows are written
     once to ``out_dir/_topic`` (only the columns topic reports read) and every
-    topic report reads that table, so the archive is filtered once per run. Each report replaces its own earlier
-    output. Returns ``report, row_count`` as read back from the written tables.
+    topic report reads that table, so the archive is filtered once per run.
+    The reports are independent, so up to ``parallelism`` of them are submitted
+    at a time and Spark runs their jobs side by side. Each report replaces its
+    own earlier output. Returns ``report, row_count`` as read back from the
+    written tables, in the order requested.
     """
     names = list(REPORTS) if names is None else list(names)
     unknown = [n for n in names if n not in REPORTS]
@@ -42,12 +48,15 @@ def report_batch(tweets: DataFrame, out_dir: str, names=None, keywords=TOPIC_KEY
     if any(REPORTS[n][0] for n in names):
         write_table(topic_rows(tweets, keywords).select(*TOPIC_COLUMNS), f"{out_dir}/_topic")
         topic = spark.read.parquet(f"{out_dir}/_topic")
-    counts = []
-    for name in names:
+
+    def write(name: str) -> tuple[str, int]:
         uses_topic, build = REPORTS[name]
         path = f"{out_dir}/{name}"
         write_report(build(topic if uses_topic else tweets), path)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
+        counts = list(pool.map(write, names))
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
