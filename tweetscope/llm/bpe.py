@@ -16,7 +16,7 @@ import base64
 import hashlib
 import os
 import sys
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import filterfalse
 
 import numpy as np
@@ -223,7 +223,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
     """
     docs = docs.drop(out) if out != text else docs
 
-    def encoded(texts: Iterable[pd.Series]) -> Iterable[pd.Series]:
+    def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(ranks)
         for batch in texts:
             yield pd.Series([np.frombuffer(ids, "<i4") for ids in encoder.encode(batch)], dtype=object)
@@ -236,7 +236,7 @@ def decode_documents(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token
     """Add ``out``, the bytes that the token ids in ``ids`` stand for (null ids: empty)."""
     tokens = {rank: token for token, rank in ranks.items()}
 
-    def decoded(batches: Iterable[pd.Series]) -> Iterable[pd.Series]:
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([b"" if row is None else b"".join(map(tokens.__getitem__, row.tolist()))
                              for row in batch], dtype=object)
