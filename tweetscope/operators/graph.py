@@ -27,36 +27,43 @@ def _partitions(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def star_components(edges: DataFrame) -> DataFrame:
+    """Least id of the connected component of every node that has an edge.
+
+    ``edges`` has ``src`` and ``dst`` and is taken as undirected. Large-star and
+    small-star steps alternate: the first hangs every node's greater neighbours on
+    the least node around it, the second does so with its lesser neighbours. Both
+    keep components as they are and shorten paths by halves, so a chain of n nodes
+    takes about log n rounds; the loop ends when every component is a star. There
+    are never more edges than at the start. Returns ``id, component``.
+    """
+    links = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct()
+    links, seen = _checkpoint(links), None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == seen:
+            break
+        seen = state
+        around = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = around.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+        large = around.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = _checkpoint(small.unionByName(least.withColumnRenamed("m", "v")).distinct())
+    roots = links.select("v").distinct().select(F.col("v").alias("id"), F.col("v").alias("component"))
+    return links.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(roots)
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node id of its connected component.
 
     ``nodes`` has one column ``id``; ``edges`` has ``src`` and ``dst`` and is
-    taken as undirected. Labels spread by minimum propagation along edges,
-    sped up by pointer jumping (a node adopts its label's label), until no
-    label changes. Returns ``id, component``.
+    taken as undirected; nodes without edges are components of their own.
+    Returns ``id, component``.
     """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct())
-    parts = _partitions(edges.sparkSession)
-    both = _checkpoint(both.repartition(parts, "dst"))
-    labels = _checkpoint(nodes.select("id").distinct().withColumn("label", F.col("id"))
-                         .repartition(parts, "id"))
-    for _ in range(MAX_ROUNDS):
-        offered = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(
-            F.col("src").alias("id"), "label")
-        candidates = (labels.withColumn("old", F.col("label"))
-                      .unionByName(offered.withColumn("old", F.lit(None).cast(labels.schema["label"].dataType))))
-        spread = candidates.groupBy("id").agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        target = spread.select(F.col("id").alias("label"), F.col("label").alias("jump"))
-        jumped = spread.join(target, "label").select(
-            "id", F.least("label", "jump").alias("label"), "old")
-        jumped = _checkpoint(jumped.repartition(parts, "id"))
-        changed = jumped.where(F.col("label") != F.col("old")).count()
-        labels = jumped.drop("old")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    return (nodes.select("id").distinct().join(star_components(edges), "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
 
 
 def with_component_size(labels: DataFrame, node: str, component: str = "component") -> DataFrame:
