@@ -10,7 +10,7 @@ from tweetscope.session import work_dir
 from tweetscope.sources.tables import load_table
 
 #: Documents below this score are rejected.
-LEAST_QUALITY = 0.2
+LEAST_QUALITY = 0.3
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
