@@ -7,9 +7,9 @@ the wanted similarity unlikely are dropped, the others are confirmed on their fu
 shingle sets, and the confirmed links are joined into components.
 
 A bucket of m candidates is not expanded into its m * m pairs. All members are
-compared with the most typical one, which joins nearly all of them. Then only pairs
-of still separate members remain, and of these only those that could be similar
-enough even if all shingles seen in more than one document agreed.
+compared with the most typical one, which joins most of them. Buckets that still hold
+separate components are compared exactly in blocks of bounded size, each pair of blocks
+in a task of its own, and a task returns only links that join components.
 """
 
 import hashlib
@@ -32,6 +32,8 @@ BAND_ROWS = 5
 MISSED = 1e-5
 #: Shingles hashed at a time, so that a very long text takes no more memory than others.
 CHUNK = 2048
+#: Members of a bucket compared with each other, or with as many others, in one task.
+BLOCK = 1024
 
 
 def band_count(threshold: float) -> int:
@@ -39,7 +41,7 @@ def band_count(threshold: float) -> int:
     return math.ceil(math.log(MISSED) / math.log1p(-threshold ** BAND_ROWS)) if threshold < 1 else 1
 
 
-def shingle_set(text: str | None, words: int, ids: WordIds) -> np.ndarray:
+def shingle_set(text: str | bytes | None, words: int, ids: WordIds) -> np.ndarray:
     """Sorted hashes of the distinct shingles; a shorter text is one shingle, an empty one has none."""
     found = ids.ids(words_of(text, lower=True))
     return np.unique(window_hashes(found, min(words, len(found)))) if len(found) else found
@@ -136,6 +138,65 @@ def _confirmed(pairs: DataFrame, facts: DataFrame, sets: DataFrame, threshold: f
             .select(F.col("id").alias("src"), F.col("other").alias("dst")))
 
 
+def joining_links(members: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Links (``src, dst``) that join the components of ``id, component, shingles``.
+
+    Shared shingles are counted for all pairs at once by products of membership
+    matrices, a few thousand shingles at a time.
+    """
+    count = len(members)
+    component = pd.factorize(members["component"])[0]
+    none = pd.DataFrame({"src": members["id"][:0], "dst": members["id"][:0]})
+    if count < 2 or not component.any():
+        return none
+    sizes = members["shingles"].map(len).to_numpy()
+    owner = np.repeat(np.arange(count), sizes)
+    _, column, uses = np.unique(np.concatenate(members["shingles"].tolist()), return_inverse=True, return_counts=True)
+    held = uses[column] > 1
+    owner, column = owner[held], np.cumsum(uses > 1)[column[held]] - 1
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((count, count))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 2 * CHUNK):
+        part = slice(*np.searchsorted(column, (start, start + 2 * CHUNK)))
+        table = np.zeros((count, 2 * CHUNK), "f4")
+        table[owner[part], column[part] - start] = 1
+        shared += table @ table.T
+    union = sizes[:, None] + sizes - shared
+    near = shared * 1_000_000 >= union * round(threshold * 1_000_000)
+    left, right = np.nonzero(np.triu(near & (component[:, None] != component)))
+    _, first = np.unique(component[left] * count + component[right], return_index=True)
+    root, links = list(range(count)), []
+
+    def top(at: int) -> int:
+        while root[at] != at:
+            root[at] = at = root[root[at]]
+        return at
+
+    for one, other in zip(left[first].tolist(), right[first].tolist()):
+        a, b = top(component[one]), top(component[other])
+        if a != b:
+            root[a] = b
+            links.append((one, other))
+    if not links:
+        return none
+    ids, (left, right) = members["id"].to_numpy(), np.array(links).T
+    return pd.DataFrame({"src": ids[left], "dst": ids[right]})
+
+
+def _rest(apart: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links between the separate components of each band of ``id, band, component``."""
+    blocks = apart.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    placed = apart.join(blocks, "band").withColumn("own", own).select(
+        "id", "component", "band", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    rows = placed.select("id", "component", "band", F.least("own", "other").alias("low"),
+                         F.greatest("own", "other").alias("high")).join(sets, "id")
+    kind = apart.schema["id"].dataType.simpleString()
+    return rows.groupBy("band", "low", "high").applyInPandas(
+        lambda members: joining_links(members, threshold), f"src {kind}, dst {kind}").distinct()
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
                     threshold: float = 0.8) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
@@ -153,7 +214,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         rows.write.parquet(f"{base}/{name}")
         return spark.read.parquet(f"{base}/{name}")
 
-    rows = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
+    rows = docs.select(F.col(key).alias("id"), F.col(text).cast("string").cast("binary").alias("text"))
     signed = stored(signatures(rows, words, band_count(threshold)), "signatures")
     classes = signed.where("n > 0 AND id IS NOT NULL").groupBy("content").agg(
         F.min("id").alias("id"), F.first("bands").alias("bands"))
@@ -184,13 +245,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     placed = linkable.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     apart = placed.groupBy("band").agg(
         (F.min("component") != F.max("component")).alias("apart")).where("apart").select("band")
-    placed = stored(placed.join(apart, "band"), "apart")
-    partner = placed.select("band", *[F.col(c).alias("other" if c == "id" else f"other_{c}")
-                                      for c in placed.columns if c != "band"])
-    rest = (placed.join(partner, (placed["band"] == partner["band"]) & _possible(threshold)
-                        & (F.col("component") < F.col("other_component")))
-            .select("id", "other").distinct())
-    links = links.unionByName(_confirmed(rest, facts, sets, threshold))
+    apart = stored(placed.join(apart, "band").select("id", "band", "component"), "apart")
+    links = links.unionByName(_rest(apart, sets, threshold))
     components = star_components(links).withColumnRenamed("component", "least")
 
     return (signed.select("id", "n", "content")
