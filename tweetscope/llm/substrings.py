@@ -13,6 +13,7 @@ it, more windows are grouped than need be, and the result is the same.
 import hashlib
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -115,13 +116,12 @@ def _candidate_windows(docs: DataFrame, window: int, bits: int, repeated: np.nda
         windows, f"id {kind}, version bigint, at int, hash bigint, anchor bigint")
 
 
-def covered_words(words: int, starts: Iterable[int] | None, window: int) -> np.ndarray:
+def covered_words(words: int, starts: Iterable[int], window: int) -> np.ndarray:
     """Which of a document's words lie in one of the windows."""
     edges = np.zeros(words + 1, "i4")
-    if starts is not None and len(starts):
-        at = np.unique(np.asarray(starts, "i8"))
-        edges[at] += 1
-        edges[at + window] -= 1
+    at = np.unique(np.asarray(starts, "i8"))
+    edges[at] += 1
+    edges[at + window] -= 1
     return np.cumsum(edges[:-1]) > 0
 
 
@@ -135,7 +135,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     space. Null texts have no words; a row without a key loses nothing. Repeated rows
     are alike; if a key stands for several texts, each is judged for itself.
     """
-    rows = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
+    rows = docs.select(F.col(key).alias("id"), F.col(text).cast("string").cast("binary").alias("text"))
     rows = rows.withColumn("version", F.xxhash64("text"))
     repeated = repeated_anchors(rows, window, sketch_bits)
     windows = _candidate_windows(rows, window, sketch_bits, repeated)
@@ -147,13 +147,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
         for frame in frames:
             out = []
             for value, starts in zip(frame["text"], frame["cuts"]):
-                words = words_of(value)
-                gone = covered_words(len(words), starts, window)
-                kept = [w for w, out_ in zip(words, gone.tolist()) if not out_] if gone.any() else words
-                out.append((len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8")))
+                words = kept = words_of(value)
+                if starts is not None and len(starts):
+                    kept = list(compress(words, (~covered_words(len(words), starts, window)).tolist()))
+                out.append((len(words), len(words) - len(kept), b" ".join(kept)))
             yield pd.DataFrame(out, columns=["n_words", "n_removed", "kept_text"]).assign(
                 id=frame["id"].values)[["id", "n_words", "n_removed", "kept_text"]]
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.join(cuts, ["id", "version"], "left").select("id", "text", "cuts").mapInPandas(
-        cut, f"id {kind}, n_words bigint, n_removed bigint, kept_text string").withColumnRenamed("id", key)
+        cut, f"id {kind}, n_words bigint, n_removed bigint, kept_text binary"
+    ).withColumn("kept_text", F.col("kept_text").cast("string")).withColumnRenamed("id", key)

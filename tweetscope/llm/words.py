@@ -30,9 +30,9 @@ class WordIds(dict):
         return np.fromiter(map(self.__getitem__, words), "u8", len(words))
 
 
-def words_of(text: str | None, lower: bool = False) -> list[bytes]:
+def words_of(text: str | bytes | None, lower: bool = False) -> list[bytes]:
     """Words between ASCII white space (space and \\x09 to \\x0D); ``lower`` folds A-Z only."""
-    raw = (text or "").encode("utf-8", "replace")
+    raw = text if isinstance(text, bytes) else (text or "").encode("utf-8", "replace")
     return (raw.translate(LOWER) if lower else raw).split()
 
 
@@ -48,15 +48,14 @@ def window_hashes(ids: np.ndarray, size: int) -> np.ndarray:
     n = len(ids) - size + 1
     if n <= 0:
         return np.empty(0, "u8")
-    out, width = ids, 1
     # Join ever longer runs (1, 2, 4, ... words) as the binary digits of size ask for.
-    done, covered = None, 0
-    while width <= size:
+    # Word ids are random, so sums with another odd factor at each level tell orders apart.
+    run, width, covered, done = ids, 1, 0, np.full(n, size, "u8")
+    while True:
         if size & width:
-            part = out[covered:covered + n]
-            done = part if done is None else mixed(done * np.uint64(0x9E3779B97F4A7C15) + part)
+            done = done * np.uint64(0x9E3779B97F4A7C15) + run[covered:covered + n]
             covered += width
-        if width * 2 <= size:
-            out = mixed(out[:-width] * np.uint64(0xD6E8FEB86659FD93) + out[width:])
+        if width * 2 > size:
+            return mixed(done)
+        run = run[:-width] * np.uint64(0xD6E8FEB86659FD93 * (2 * width + 1) % 2 ** 64) + run[width:]
         width *= 2
-    return mixed(done + np.uint64(size))
