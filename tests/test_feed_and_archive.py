@@ -147,7 +147,7 @@ def test_extending_history_equals_full_build(spark, data_root):
     cut = "2020-04-01 00:00:00"
     early = snaps.where(F.col("fetched_at") < F.lit(cut).cast("timestamp_ntz"))
     late = snaps.where(F.col("fetched_at") >= F.lit(cut).cast("timestamp_ntz"))
-    extended = profiles.extend_profile_history(profiles.profile_history(early), late)
+    extended = profiles.extend_profile_history(profiles.profile_history(early), early, late)
     full = profiles.profile_history(snaps)
     assert sorted(extended.collect()) == sorted(full.collect())
 
@@ -163,5 +163,5 @@ def test_extending_history_with_older_snapshots(spark, data_root):
     cut = "2020-04-01 00:00:00"
     late = snaps.where(F.col("fetched_at") >= F.lit(cut).cast("timestamp_ntz"))
     early = snaps.where(F.col("fetched_at") < F.lit(cut).cast("timestamp_ntz"))
-    extended = profiles.extend_profile_history(profiles.profile_history(late), early)
+    extended = profiles.extend_profile_history(profiles.profile_history(late), late, early)
     assert sorted(extended.collect()) == sorted(profiles.profile_history(snaps).collect())

@@ -48,18 +48,3 @@ def test_work_folders_live_under_the_session_checkpoint_folder(spark):
     assert checkpoint_base(spark) == base.rstrip("/")
     first, second = work_dir(spark, "job"), work_dir(spark, "job")
     assert first.startswith(base.rstrip("/") + "/tweetscope/job-") and first != second
-
-
-def test_broadcast_only_below_the_checked_size(spark, data_dir):
-    from tweetscope.operators.relational import bounded_broadcast
-    from tweetscope.sources.tables import load_table
-    places = load_table(spark, data_dir, "places")
-    tweets = load_table(spark, data_dir, "tweets").selectExpr("place.id AS place_id")
-    small = tweets.join(bounded_broadcast(places, max_rows=1_000_000), "place_id")
-    assert "BroadcastHashJoin" in plan(small)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        large = tweets.join(bounded_broadcast(places, max_rows=10), "place_id")
-        assert "BroadcastHashJoin" not in plan(large)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -274,7 +274,8 @@ def apply_deletions(spark, data_dir):
     kept, removed = archive.apply_deletions(_tweets(spark, data_dir), deletes)
     write_table(removed, out + "/removed")
     write_table(kept, out + "/archive")
-    return spark.read.parquet(out + "/archive")
+    return spark.read.parquet(out + "/archive").select(
+        F.col("id").alias("tweet_id"), F.col("user.id").alias("user_id"), "created_at")
 
 
 def archive_by_day(spark, data_dir):
@@ -331,7 +332,8 @@ def geo_hotspot_clusters(spark, data_dir):
 # Streaming over the feed -----------------------------------------------------
 
 def _feed_stream(spark, data_dir):
-    return streams.feed_stream(spark, data_dir, pattern="feed_lines.parquet")
+    # As a glob, the table is read whether it is one file or a folder of part files.
+    return streams.feed_stream(spark, data_dir.rstrip("/") + "/{feed_lines.parquet}")
 
 
 def feed_stream_ingest(spark, data_dir):

@@ -16,10 +16,10 @@ def rounded_pct(part, whole) -> Column:
     Computed in integer arithmetic as floor((2000 * part + whole) / (2 * whole)) / 10,
     so no binary rounding error can move a half; both inputs are non-negative
     counts. The floor is taken by removing the remainder first, which leaves an
-    exact integer quotient.
+    exact integer quotient. A share of nothing is 0.
     """
     part, whole = _col(part).cast("bigint"), _col(whole).cast("bigint")
-    numerator, denominator = part * 2000 + whole, whole * 2
+    numerator, denominator = part * 2000 + whole, F.greatest(whole, F.lit(1)) * 2
     tenths = ((numerator - F.pmod(numerator, denominator)) / denominator).cast("bigint")
     return tenths / F.lit(10.0)
 

@@ -115,6 +115,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -
         ranks = new.drop("old")
         if worst is None or worst < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {worst} after {MAX_ROUNDS} rounds")
     return ranks.select("id", "rank")
 
 
@@ -141,4 +143,6 @@ def tree_paths(parents: DataFrame) -> DataFrame:
         state = step.drop("moved")
         if moved == 0:
             break
+    else:
+        raise ValueError("the parents form a cycle")
     return state.select("id", F.col("dist").alias("depth"), F.col("anc").alias("root"))

@@ -3,32 +3,26 @@
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def change_versions(snapshots: DataFrame, key: str, time: str, tracked: list[str],
-                    weight: str | None = None) -> DataFrame:
+def change_versions(snapshots: DataFrame, key: str, time: str, tracked: list[str]) -> DataFrame:
     """Collapse time-ordered snapshots into versions (type-2 slowly changing rows).
 
     Per ``key``, a snapshot starts a version when it is the first or when any
     tracked attribute differs null-safely from the previous snapshot. Returns
     one row per version: ``key``, ``valid_from``, ``valid_to`` (next version's
     start, null for the last), the tracked attributes and ``snapshots``.
-
-    ``weight`` names a column holding how many snapshots a row stands for, so
-    an existing history (one row per version) can be merged with new snapshots
-    and re-collapsed: see :func:`extend_versions`.
     """
     w = Window.partitionBy(key).orderBy(time)
     changed = F.lit(False)
     for c in tracked:
         changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
     first = F.lag(time).over(w).isNull()
-    weighted = F.col(weight) if weight else F.lit(1).cast("bigint")
-    marked = snapshots.select(key, time, *tracked, weighted.alias("_w"),
+    marked = snapshots.select(key, time, *tracked,
                               (first | changed).cast("int").alias("_start"))
     numbered = marked.withColumn(
         "_version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     versions = numbered.groupBy(key, "_version").agg(
         F.min(time).alias("valid_from"),
-        F.sum("_w").alias("snapshots"),
+        F.count(F.lit(1)).alias("snapshots"),
         F.min_by(F.struct(*tracked), F.col(time)).alias("_attrs"))
     return versions.select(
         key, "valid_from",
@@ -37,19 +31,18 @@ def change_versions(snapshots: DataFrame, key: str, time: str, tracked: list[str
         F.col("snapshots").cast("bigint"))
 
 
-def extend_versions(history: DataFrame, new_snapshots: DataFrame, key: str, time: str,
-                    tracked: list[str]) -> DataFrame:
+def extend_versions(history: DataFrame, snapshots: DataFrame, new_snapshots: DataFrame, key: str,
+                    time: str, tracked: list[str]) -> DataFrame:
     """Extend a version table with a batch of new snapshots.
 
-    Keys without new snapshots keep their rows untouched; for the others, the
-    existing versions (as weighted snapshots at their start) and the new
-    snapshots are re-collapsed, so a batch may arrive in any time order.
+    ``snapshots`` are the ones the history was built from. Keys without new
+    snapshots keep their rows; the others are rebuilt from all their snapshots,
+    so a batch may be late or repeat what is known.
     """
     touched = new_snapshots.select(key).distinct()
-    old = history.join(touched, key, "left_semi").select(
-        key, F.col("valid_from").alias(time), *tracked, F.col("snapshots").alias("_weight"))
-    new = new_snapshots.select(key, time, *tracked, F.lit(1).cast("bigint").alias("_weight"))
-    rebuilt = change_versions(old.unionByName(new), key, time, tracked, weight="_weight")
+    known = snapshots.join(touched, key, "left_semi").select(key, time, *tracked)
+    together = known.unionByName(new_snapshots.select(key, time, *tracked)).dropDuplicates([key, time])
+    rebuilt = change_versions(together, key, time, tracked)
     kept = history.join(touched, key, "left_anti")
     return kept.unionByName(rebuilt.select(*history.columns))
 

@@ -5,7 +5,7 @@ trigrams of each word), hashed into a fixed-width vector, so training and
 scoring are distributed and the feature space does not grow with the data.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
@@ -27,15 +27,17 @@ def text_tokens(text: Column) -> Column:
 
 
 def fit_text_classifier(train: DataFrame, tokens: str, label: str) -> PipelineModel:
-    """Multinomial naive Bayes over hashed token counts, predicting ``label`` text."""
-    indexer = StringIndexer(inputCol=label, outputCol="_label", handleInvalid="skip")
+    """Multinomial naive Bayes over hashed token counts, predicting ``label`` text.
+
+    The model needs only ``tokens``: it scores rows with an unknown or null label too.
+    """
+    indexer = StringIndexer(inputCol=label, outputCol="_label").fit(train)
     tf = HashingTF(inputCol=tokens, outputCol="_features", numFeatures=HASH_FEATURES)
     nb = NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
                     smoothing=0.1, modelType="multinomial")
-    indexer_model = indexer.fit(train)
     to_text = IndexToString(inputCol="_prediction", outputCol="predicted",
-                            labels=indexer_model.labels)
-    return Pipeline(stages=[indexer_model, tf, nb, to_text]).fit(train)
+                            labels=indexer.labels)
+    return PipelineModel([tf, nb.fit(tf.transform(indexer.transform(train))), to_text])
 
 
 def fit_kmeans(points: DataFrame, cols: list[str], k: int, seed: int = 7):

@@ -99,13 +99,3 @@ def rank_within(df: DataFrame, group, n: int, *order, name: str = "rank") -> Dat
     w = Window.partitionBy(group).orderBy(*order)
     return (df.withColumn(name, F.row_number().over(w))
             .where(F.col(name) <= int(n)))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
-
-    The row count is measured (one cheap aggregate over a dimension table);
-    above ``max_rows`` the frame is returned unmarked and Spark plans a
-    shuffle join instead, so a table that grows is never shipped whole.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

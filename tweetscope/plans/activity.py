@@ -6,7 +6,7 @@ from .. import TOPIC_KEYWORDS
 from ..functions.shares import rounded_pct
 from ..functions.text import client_name, fold_case, mentions_any
 from ..functions.time import hour_start, parse_tweet_time, utc_day
-from ..operators.relational import (bounded_broadcast, latest_per_key, rank_within, top_k,
+from ..operators.relational import (latest_per_key, rank_within, top_k,
                                     with_column_once, with_share)
 from .topic import explode_hashtags
 
@@ -268,7 +268,7 @@ def geo_place_mismatch(tweets: DataFrame, places: DataFrame) -> DataFrame:
     boxes = places.select("place_id",
                           F.get("bbox", 0).alias("west"), F.get("bbox", 1).alias("south"),
                           F.get("bbox", 2).alias("east"), F.get("bbox", 3).alias("north"))
-    joined = points.join(bounded_broadcast(boxes), "place_id")
+    joined = points.join(boxes, "place_id")
 
     def inside(x, y):
         return ((F.col("west") <= x) & (x <= F.col("east"))

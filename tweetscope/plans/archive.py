@@ -70,14 +70,14 @@ def delete_notice_ids(notices: DataFrame) -> DataFrame:
 def apply_deletions(tweets: DataFrame, deletes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the archive into kept rows and the removed ids with their notice lines.
 
-    Returns ``(kept, removed)``: ``kept`` are the archive rows (repeats kept)
-    whose id no delete names, as ``tweet_id, user_id, created_at``; ``removed``
-    pairs each deleted id present in the archive with the notice's ``line_id``.
+    Returns ``(kept, removed)``: ``kept`` are the whole archive rows (repeats
+    kept) whose id no delete names; ``removed`` pairs each deleted id present in
+    the archive with the notice's ``line_id``. The archive is narrowed to the
+    deleted ids before they are made distinct.
     """
-    rows = tweets.select(F.col("id").alias("tweet_id"), F.col("user.id").alias("user_id"),
-                         "created_at")
-    kept = rows.join(deletes.select("tweet_id"), "tweet_id", "left_anti")
-    present = tweets.select(F.col("id").alias("tweet_id")).distinct()
+    kept = tweets.join(deletes.select(F.col("tweet_id").alias("id")), "id", "left_anti").select(*tweets.columns)
+    present = (tweets.select(F.col("id").alias("tweet_id"))
+               .join(deletes.select("tweet_id"), "tweet_id", "left_semi").distinct())
     removed = deletes.join(present, "tweet_id", "left_semi").distinct()
     return kept, removed
 
@@ -92,7 +92,7 @@ def archive_by_day(tweets: DataFrame, path: str) -> DataFrame:
     staged = tweets.withColumn("day", utc_day("created_at"))
     write_partitions(staged, path, "day", spread_by="id")
     written = staged.select("day").distinct()
-    stored = tweets.sparkSession.read.parquet(path)
+    stored = tweets.sparkSession.read.schema(staged.schema).parquet(path)
     return (stored.join(written, stored["day"].eqNullSafe(written["day"]), "left_semi")
             .groupBy("day").agg(F.count(F.lit(1)).alias("row_count")))
 

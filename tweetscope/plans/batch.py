@@ -37,9 +37,9 @@ def report_batch(tweets: DataFrame, out_dir: str, names=None, keywords=TOPIC_KEY
     The reports are independent, so up to ``parallelism`` of them are submitted
     at a time and Spark runs their jobs side by side. Each report replaces its
     own earlier output. Returns ``report, row_count`` as read back from the
-    written tables, in the order requested.
+    written tables, in the order requested; a repeated name counts once.
     """
-    names = list(REPORTS) if names is None else list(names)
+    names = list(REPORTS) if names is None else list(dict.fromkeys(names))
     unknown = [n for n in names if n not in REPORTS]
     if unknown:
         raise ValueError(f"unknown reports: {', '.join(unknown)}")

@@ -55,8 +55,10 @@ def reply_depth(tweets: DataFrame) -> DataFrame:
     ids = (tweets.where(F.col("id").isNotNull())
            .groupBy("id").agg(F.max("in_reply_to_status_id").alias("reply_to")))
     known = ids.select(F.col("id").alias("reply_to"), F.lit(True).alias("_known"))
-    parents = (ids.join(known, "reply_to", "left")
-               .select("id", F.when(F.col("_known"), F.col("reply_to")).alias("parent")))
+    # Most tweets reply to nothing; they skip the join, where null would be one huge key.
+    parents = (ids.where(F.col("reply_to").isNotNull()).join(known, "reply_to", "left")
+               .select("id", F.when(F.col("_known"), F.col("reply_to")).alias("parent"))
+               .unionByName(ids.where(F.col("reply_to").isNull()).select("id", F.col("reply_to").alias("parent"))))
     paths = tree_paths(parents)
     replies = (parents.where(F.col("parent").isNotNull())
                .groupBy(F.col("parent").alias("id")).agg(F.count(F.lit(1)).alias("replies")))

@@ -54,6 +54,9 @@ def geo_hotspot_clusters(topic: DataFrame, k: int = 12, seed: int = 7) -> DataFr
     distance (in degrees) of its points to the centre, largest clusters first.
     """
     points = geo_points(topic).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    if points.isEmpty():
+        return points.sparkSession.createDataFrame(
+            [], "cluster int, center_lon double, center_lat double, tweet_count bigint, mean_distance double")
     model, assigned = fit_kmeans(points, ["lon", "lat"], k, seed)
     centers = model.clusterCenters()
     center_rows = points.sparkSession.createDataFrame(

@@ -31,9 +31,9 @@ def profile_history(profiles: DataFrame) -> DataFrame:
     return change_versions(distinct_snapshots(profiles, *TRACKED), "user_id", "fetched_at", TRACKED)
 
 
-def extend_profile_history(history: DataFrame, new_profiles: DataFrame) -> DataFrame:
-    """Fold a new batch of snapshots into an existing history table."""
-    return extend_versions(history, distinct_snapshots(new_profiles, *TRACKED),
+def extend_profile_history(history: DataFrame, profiles: DataFrame, new_profiles: DataFrame) -> DataFrame:
+    """Fold a new batch of snapshots into the history table built from ``profiles``."""
+    return extend_versions(history, distinct_snapshots(profiles, *TRACKED), distinct_snapshots(new_profiles, *TRACKED),
                            "user_id", "fetched_at", TRACKED)
 
 

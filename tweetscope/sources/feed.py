@@ -31,13 +31,15 @@ QUARANTINE_KINDS = ("blank", "unparsable", "not_tweet", "bad_type")
 def single_json_value(text: Column) -> Column:
     """The line's JSON value as a variant, or null unless it holds exactly one.
 
-    Parsing the line inside [...] and requiring one element rejects lines
-    holding more than one JSON value ("{...} {...}"), which a plain parse
-    would read as their first value.
+    A parser stops after the first complete value and ignores what follows
+    ("{...} {...}", "{...}] junk"). So the line is parsed inside an array that
+    ends with the line's hash, and both elements must be there.
     """
-    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))),
-                               "$", "array<variant>")
-    return F.when(F.size(values) == 1, F.element_at(values, 1))
+    mark = F.xxhash64(text)
+    values = F.try_variant_get(F.try_parse_json(
+        F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))), "$", "array<variant>")
+    complete = (F.size(values) == 2) & (F.try_variant_get(F.try_element_at(values, F.lit(2)), "$", "bigint") == mark)
+    return F.when(complete, F.element_at(values, 1))
 
 
 def classify(lines: DataFrame, line: str = "line") -> DataFrame:

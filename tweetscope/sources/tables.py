@@ -27,8 +27,8 @@ def read_tweets(spark: SparkSession, path: str, format: str = "json",
 
     ``format="json"`` reads JSON Lines permissively with the declared nested
     schema (``schema=None`` infers it, at the cost of an extra pass): blank
-    lines are skipped and a malformed line becomes an all-null row that every
-    report ignores. Other formats (``"parquet"``) are read with their own schema.
+    lines are skipped and a malformed line becomes an all-null row, which counts
+    as a tweet whose values are missing. Other formats (``"parquet"``) are read with their own schema.
     """
     if format == "json":
         reader = spark.read.option("mode", "PERMISSIVE")
