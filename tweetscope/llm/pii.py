@@ -74,7 +74,9 @@ def _tokens(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Every word with a digit or at sign, its patterns, and the kind of the known form it touches.
 
     Returns ``id, version, start, end, value, patterns, kind``. The patterns of a word
-    are the two words before it, and the word before with the word after.
+    are the two words before it and the one before it, where that is a plain word; so of a
+    number in groups, only the first group has any. A word that touches a known form takes
+    that form's value.
     """
     found = _matches(rows, "", TOKEN)
     marks = found.unionByName(known)
@@ -82,20 +84,21 @@ def _tokens(rows: DataFrame, known: DataFrame) -> DataFrame:
     onward = f"OVER (PARTITION BY id, version ORDER BY start, kind = '', end {running})"
     backward = f"OVER (PARTITION BY id, version ORDER BY start DESC, kind != '', end DESC {running})"
     marks = marks.withColumns({
-        "reach": F.expr(f"max(if(kind = '', NULL, struct(end, kind))) {onward}"),
-        "next": F.expr(f"min(if(kind = '', NULL, struct(start, kind))) {backward}")}).where("kind = ''")
-    left = F.filter(F.split(F.lower("before"), "[^\\p{L}]+"), lambda word: word != "")
-    right = F.filter(F.split(F.lower("after"), "[^\\p{L}]+"), lambda word: word != "")
-
-    def word(words: Column, at: int) -> Column:
-        return F.coalesce(F.try_element_at(words, F.lit(at)), F.lit(""))
-
-    return marks.select(
-        "id", "version", "start", "end", F.lower(F.regexp_replace("value", "[^0-9A-Za-z@]", "")).alias("value"),
-        F.array(F.concat_ws(" ", word(left, -2), word(left, -1), F.lit("_")),
-                F.concat_ws(" ", word(left, -1), F.lit("_"), word(right, 1))).alias("patterns"),
-        F.when(F.col("reach.end") > F.col("start"), F.col("reach.kind"))
-        .when(F.col("next.start") < F.col("end"), F.col("next.kind")).alias("kind"))
+        "reach": F.expr(f"max(if(kind = '', NULL, struct(end, kind, value))) {onward}"),
+        "next": F.expr(f"min(if(kind = '', NULL, struct(start, kind, value))) {backward}")}).where("kind = ''")
+    words = F.split(F.rtrim(F.lower("before")), r"\s+")
+
+    def word(at: int) -> Column:
+        found = F.regexp_replace(F.coalesce(F.try_element_at(words, F.lit(at)), F.lit("")), r"^[^\p{L}\p{N}]+", "")
+        return F.when(found.rlike(r"^\p{L}+$"), found)
+
+    touched = F.when(F.col("reach.end") > F.col("start"), F.col("reach").dropFields("end")).when(
+        F.col("next.start") < F.col("end"), F.col("next").dropFields("start"))
+    return marks.withColumn("touched", touched).select(
+        "id", "version", "start", "end",
+        F.coalesce("touched.value", F.lower(F.regexp_replace("value", "[^0-9A-Za-z@]", ""))).alias("value"),
+        F.array_compact(F.array(F.concat(word(-2), F.lit(" "), word(-1)), word(-1))).alias("patterns"),
+        F.col("touched.kind").alias("kind"))
 
 
 def trusted_patterns(tokens: DataFrame, rounds: int, trust: float, support: int, prior: float = 1.0) -> DataFrame:
