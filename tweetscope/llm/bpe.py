@@ -32,7 +32,7 @@ ship_by_value(__name__)
 # signs, all but contractions with one leading space, then white space.
 SPLIT_PATTERN = (r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-CACHED_PIECES = 500_000
+CACHED_PIECES = 300_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -193,7 +193,7 @@ class Encoder(dict):
         for piece, rank in zip(listed, whole):
             self[piece] = next(merged) if rank is None else rank.to_bytes(4, "little")
 
-    def encode(self, texts: Iterable[str | None], chars: int = 8_000_000) -> Iterable[bytes]:
+    def encode(self, texts: Iterable[str | None], chars: int = 4_000_000) -> Iterable[bytes]:
         """The ids of each text, in order; about ``chars`` characters are merged at a time."""
         held: list[list[str]] = []
         size = 0
