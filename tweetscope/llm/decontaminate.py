@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from ..operators.shipping import ship_by_value
@@ -33,15 +34,17 @@ FILTER_BITS = 24
 def classify(word: bytes) -> int:
     """Hash of the bare word, or its placeholder type, with flags for case and sentence end."""
     text = word.decode("utf-8")
-    bare = re.sub(r"^[\W_]+|[\W_]+$", "", text)
     flags = STOP if text[-1:] in ".!?:" else 0
-    if re.fullmatch(r"\d[\d.,:/-]*[^\W\d]{0,3}", bare):
-        return NUMBER << FLAGS | TYPED | flags
+    bare = text.strip(".,;:!?()\"'")
+    if not bare.isalpha():  # few words need the expressions
+        bare = re.sub(r"^[\W_]+|[\W_]+$", "", text)
+        if re.fullmatch(r"\d[\d.,:/-]*[^\W\d]{0,3}", bare):
+            return NUMBER << FLAGS | TYPED | flags
     if bare.lower() in UNITS:
         return UNIT << FLAGS | TYPED | flags
     if bare[:1].isupper():
         flags |= CAPITAL
-    return WordIds()[bare.lower().encode()] >> FLAGS << FLAGS | flags
+    return xxhash.xxh3_64_intdigest(bare.lower().encode()) >> FLAGS << FLAGS | flags
 
 
 class Templates:
