@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from . import TOPIC_KEYWORDS
 from . import functions as cols
 from .operators import relational
-from .plans import (activity, archive, batch, feed, graphs, learning, profiles, reports, sketches,
-                    topic as topic_plans)
+from .plans import (activity, archive, batch, feed, graphs, learning, locations, nightly, profiles, reports,
+                    sketches, topic as topic_plans, words)
 from .session import work_dir
 from .sources import feed as feed_parser, sinks, tables
 from .sources.sinks import write_table
@@ -209,6 +209,18 @@ def geo_place_mismatch(spark, data_dir):
     return activity.geo_place_mismatch(_tweets(spark, data_dir), load_table(spark, data_dir, "places"))
 
 
+def locate_tweets(spark, data_dir):
+    return locations.locate_tweets(_tweets(spark, data_dir), load_table(spark, data_dir, "places"))
+
+
+def distinctive_words(spark, data_dir):
+    return words.distinctive_words(_topic(spark, data_dir))
+
+
+def hashtag_rules(spark, data_dir):
+    return words.hashtag_rules(_tweets(spark, data_dir))
+
+
 # Account histories ---------------------------------------------------------
 
 def latest_profiles(spark, data_dir):
@@ -282,6 +294,10 @@ def archive_by_day(spark, data_dir):
     return archive.archive_by_day(_tweets(spark, data_dir), work_dir(spark, "archive_by_day") + "/days")
 
 
+def nightly_refresh(spark, data_dir):
+    return nightly.nightly_refresh(_tweets(spark, data_dir), _lines(spark, data_dir), work_dir(spark, "nightly_refresh"))
+
+
 # Approximate summaries -----------------------------------------------------
 
 def approx_distinct_users_by_country(spark, data_dir):

@@ -51,18 +51,16 @@ def asof_lookup(facts: DataFrame, fact_key: Column, fact_time: Column,
                 snapshots: DataFrame, key: str, time: str, fields: list[str]) -> DataFrame:
     """Attach to each fact row the latest snapshot at or before its time (as-of join).
 
-    Snapshots are grouped per key into one time-sorted array, then joined to
-    the facts by key alone; the match is chosen with array functions inside
-    the row. One shuffle join, no row explosion, and a key that holds a large
-    share of the facts is split by adaptive skew-join handling because its
-    snapshot side is a single row. Adds ``_snap`` (a struct of ``time`` and
+    A snapshot, unique in ``key`` and ``time``, holds until the key's next one, so
+    each fact falls into at most one of these intervals and the join adds no rows.
+    A key that holds a large share of the facts is split by adaptive skew-join
+    handling. Adds ``_snap`` (a struct of ``t``, the snapshot's time, and
     ``fields``, null when nothing matches).
     """
-    history = snapshots.groupBy(F.col(key).alias("_key")).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(time).alias("t"), *fields))).alias("_history"))
-    joined = facts.withColumn("_key", fact_key).withColumn("_at", fact_time).join(
-        history, "_key", "left")
-    eligible = F.filter(F.col("_history"), lambda s: s["t"] <= F.col("_at"))
-    pick = F.when(F.col("_at").isNotNull() & (F.size(eligible) > 0),
-                  F.element_at(eligible, -1))
-    return joined.withColumn("_snap", pick).drop("_history", "_key", "_at")
+    following = F.lead(time).over(Window.partitionBy(key).orderBy(time))
+    held = snapshots.select(F.col(key).alias("_key"), F.struct(F.col(time).alias("t"), *fields).alias("_snap"),
+                            following.alias("_until"))
+    rows = facts.withColumns({"_fact_key": fact_key, "_at": fact_time})
+    current = ((F.col("_fact_key") == F.col("_key")) & (F.col("_at") >= F.col("_snap.t"))
+               & (F.col("_until").isNull() | (F.col("_at") < F.col("_until"))))
+    return rows.join(held, current, "left").drop("_key", "_fact_key", "_at", "_until")

@@ -1,21 +1,15 @@
 """Bounded-memory summaries.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
-quantiles its Greenwald-Khanna summary (``percentile_approx``); both merge
-partial sketches across tasks, so memory per task does not grow with the data.
-Heavy hitters use a mergeable frequent-items summary built per partition.
+Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), quantiles
+its Greenwald-Khanna summary (``percentile_approx``) and heavy hitters its
+frequent-items sketch (``approx_top_k``). All merge partial sketches across tasks,
+so memory per task does not grow with the data.
 """
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ..session import checkpoint_base
-from .shipping import ship_by_value
-
-ship_by_value(__name__)
-
 # Relative standard deviation asked of HyperLogLog++: 5% error is five of them.
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile summary: rank error at most n / QUANTILE_ACCURACY.
@@ -32,54 +26,18 @@ def approx_quantiles(c, quantiles, accuracy: int = QUANTILE_ACCURACY) -> Column:
     return F.percentile_approx(c, list(quantiles), accuracy)
 
 
-def _frequent_items(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: keep counts above the (k+1)-th largest, lowered by it."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
-
-
-def frequent_items(df: DataFrame, item: str, k: int) -> DataFrame:
-    """Per-partition frequent-items summaries of column ``item``.
-
-    Each partition keeps at most ``k`` (item, count) pairs whose counts are
-    under-estimates by at most n_p / (k + 1), n_p being its non-null items,
-    and adds one row with a null item holding n_p. Summing the summaries per
-    item therefore under-estimates any item by at most N / (k + 1) overall;
-    only ``k`` rows per partition cross the network.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[item].dropna()
-            total += len(values)
-            summary = summary.add(values.value_counts(), fill_value=0).astype("int64")
-            summary = _frequent_items(summary, k)
-        out = pd.DataFrame({item: summary.index.astype(object), "count": summary.values})
-        yield pd.concat([out, pd.DataFrame({item: [None], "count": [total]})], ignore_index=True)
-
-    return df.select(item).mapInPandas(summarize, f"{item} string, count long")
-
-
 def heavy_hitters(df: DataFrame, item: str, support: float, error: float) -> DataFrame:
-    """Items whose share of all non-null items may reach ``support``.
+    """Items whose share of all N non-null items may reach ``support``.
 
-    Returns (item, est_count) with ``f - error*N <= est_count <= f`` for every
-    item returned; every item with ``f >= support*N`` is returned and none with
-    ``f < (support - error)*N``.
+    Returns (item, est_count) with an estimate within ``error * N`` of the item's
+    count f. Every item with ``f >= support * N`` is returned and none with
+    ``f < (support - 2 * error) * N``. The sketch's error is at most 3.5 / its size,
+    and it holds 10 / ``error`` items.
     """
-    k = int(1 / error)
-    summaries = frequent_items(df, item, k)
-    # The summaries are small (k + 1 rows per partition); they are written to
-    # the checkpoint folder once, then read for N (a single number) and for
-    # the merge, so the input is scanned once.
-    checkpoint_base(df.sparkSession)
-    summaries = summaries.checkpoint(eager=True)
-    total = summaries.where(F.col(item).isNull()).agg(F.sum("count")).first()[0] or 0
-    merged = (summaries.where(F.col(item).isNotNull())
-              .groupBy(item).agg(F.sum("count").alias("est_count")))
-    return (merged.where(F.col("est_count") >= F.lit((support - error) * total))
+    most = math.ceil(1 / (support - 2 * error))
+    found = df.where(F.col(item).isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.call_function("approx_top_k", F.col(item), F.lit(most), F.lit(math.ceil(10 / error))).alias("top"))
+    return (found.select("total", F.inline("top").alias(item, "est_count"))
+            .where(F.col("est_count") >= F.lit(support - error) * F.col("total"))
             .select(item, F.col("est_count").cast("bigint")))

@@ -1,14 +1,22 @@
 """Maintaining the tweet archive: merging the feed, applying deletions, day folders."""
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.time import utc_day
+from ..sources.schema import TWEET_SCHEMA
 from ..sources.sinks import write_partitions, write_table
 
 ARCHIVE_COLUMNS = ["tweet_id", "created_at", "user_id", "text", "lang", "country",
                    "retweet_count", "favorite_count", "origin"]
 
 
+def _preference() -> list[Column]:
+    """The fields by which the least row of an id is taken, present values before missing ones."""
+    fields = [F.col("created_at"), F.col("user.id").alias("user_id"), F.col("text"),
+              F.col("lang"), F.col("place.country_code").alias("country")]
+    return [c for i, field in enumerate(fields) for c in (field.isNull().alias(f"_missing{i}"), field)]
+
+
 def archive_table(tweets: DataFrame) -> DataFrame:
     """The keyed archive: one row per tweet id with its greatest counts.
 
@@ -18,13 +26,8 @@ def archive_table(tweets: DataFrame) -> DataFrame:
     ones is taken, so the choice is deterministic and prefers complete rows.
     ``origin`` is ``archive``.
     """
-    fields = [F.col("created_at"), F.col("user.id").alias("user_id"), F.col("text"),
-              F.col("lang"), F.col("place.country_code").alias("country")]
-    ordered = []
-    for i, c in enumerate(fields):
-        ordered += [c.isNull().alias(f"_missing{i}"), c]
     return tweets.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("tweet_id")).agg(
-        F.min(F.struct(*ordered)).alias("_a"),
+        F.min(F.struct(*_preference())).alias("_a"),
         F.max("retweet_count").alias("retweet_count"),
         F.max("favorite_count").alias("favorite_count"),
     ).select("tweet_id", "_a.created_at", "_a.user_id", "_a.text", "_a.lang", "_a.country",
@@ -61,6 +64,26 @@ def merge_feed(archive: DataFrame, feed_tweets: DataFrame) -> DataFrame:
         F.coalesce(F.col("origin"), F.lit("feed")).alias("origin"))
 
 
+def merge_records(tweets: DataFrame, feed_tweets: DataFrame) -> DataFrame:
+    """One whole tweet record per id of the archive and the loaded feed.
+
+    Records are chosen as in :func:`archive_table` and :func:`merge_feed`: an archive
+    record before those of the feed, and of the feed the one with the greatest
+    ``line_id``. Counts are the greatest seen. One aggregation by id.
+    """
+    counts = ["retweet_count", "favorite_count"]
+    record = F.struct(*[name for name in TWEET_SCHEMA.fieldNames() if name not in ("id", *counts)])
+
+    def candidates(rows: DataFrame, origin: int, age: Column) -> DataFrame:
+        return rows.where(F.col("id").isNotNull()).select("id", *counts, F.struct(
+            F.lit(origin).alias("_origin"), age.cast("bigint").alias("_age"), *_preference(),
+            record.alias("record")).alias("_least"))
+
+    both = candidates(tweets, 0, F.lit(0)).unionByName(candidates(feed_tweets, 1, -F.col("line_id")))
+    merged = both.groupBy("id").agg(F.min("_least").alias("_least"), *[F.max(c).alias(c) for c in counts])
+    return merged.select("id", *counts, "_least.record.*").select(*TWEET_SCHEMA.fieldNames())
+
+
 def delete_notice_ids(notices: DataFrame) -> DataFrame:
     """(status id, notice line id) of every delete notice naming a status."""
     return (notices.where((F.col("kind") == "delete") & F.col("status_id").isNotNull())

@@ -51,9 +51,13 @@ def mention_components(tweets: DataFrame) -> DataFrame:
 
 
 def reply_depth(tweets: DataFrame) -> DataFrame:
-    """Depth below the thread root, the root id and direct replies of every tweet id."""
+    """Depth below the thread root, the root id and direct replies of every tweet id.
+
+    Ids grow with time, so a reply target that is not below the tweet's own id is ignored.
+    """
+    target = F.col("in_reply_to_status_id")
     ids = (tweets.where(F.col("id").isNotNull())
-           .groupBy("id").agg(F.max("in_reply_to_status_id").alias("reply_to")))
+           .groupBy("id").agg(F.max(F.when(target < F.col("id"), target)).alias("reply_to")))
     known = ids.select(F.col("id").alias("reply_to"), F.lit(True).alias("_known"))
     # Most tweets reply to nothing; they skip the join, where null would be one huge key.
     parents = (ids.where(F.col("reply_to").isNotNull()).join(known, "reply_to", "left")

@@ -1,5 +1,5 @@
 -- Depth below the thread root, root id and direct replies of every tweet id.
-WITH RECURSIVE ids AS (SELECT id, max(in_reply_to_status_id) AS reply_to FROM tweets
+WITH RECURSIVE ids AS (SELECT id, max(in_reply_to_status_id) FILTER (in_reply_to_status_id < id) AS reply_to FROM tweets
                        WHERE id IS NOT NULL GROUP BY id),
      p AS (SELECT i.id, CASE WHEN i.reply_to IN (SELECT id FROM ids) THEN i.reply_to END AS parent FROM ids i),
      walk(id, node, depth) AS (

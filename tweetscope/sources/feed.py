@@ -42,6 +42,19 @@ def single_json_value(text: Column) -> Column:
     return F.when(complete, F.element_at(values, 1))
 
 
+def _json_fields() -> Column:
+    return F.try_variant_get(F.col("_json"), "$", "map<string,variant>")
+
+
+def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Add the line's JSON value as the variant ``_json`` and its top-level keys ``_keys``.
+
+    ``_keys`` is null unless the value is an object.
+    """
+    return (with_column_once(lines, "_json", single_json_value(F.col(line)))
+            .withColumn("_keys", F.map_keys(_json_fields())))
+
+
 def classify(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``kind``, the parsed variant ``_json``, its top-level keys ``_keys``
     and the typed tweet struct ``tweet`` (null unless the line has an integer id).
@@ -50,14 +63,9 @@ def classify(lines: DataFrame, line: str = "line") -> DataFrame:
     parsed again, with the declared schema.
     """
     text = F.col(line)
-    parsed = with_column_once(lines, "_json", single_json_value(text))
-    fields = F.try_variant_get(F.col("_json"), "$", "map<string,variant>")
-    staged = (parsed.withColumn("_keys", F.map_keys(fields))
-              .withColumn("_id_type", F.schema_of_variant(fields["id"])))
+    staged = parse_lines(lines, line).withColumn("_id_type", F.schema_of_variant(_json_fields()["id"]))
     has_integer_id = F.coalesce(F.col("_id_type") == "BIGINT", F.lit(False))
-    notice = F.lit(False)
-    for k in NOTICE_KEYS:
-        notice = notice | F.array_contains(F.col("_keys"), k)
+    notice = notice_kind(F.col("_keys")).isNotNull()
     with_tweet = with_column_once(
         staged, "tweet", F.when(has_integer_id, F.from_json(text, PARSE_SCHEMA, PARSE_OPTIONS)))
     kind = (F.when(text.rlike(r"^[ \t\r\n]*$"), "blank")
@@ -94,15 +102,14 @@ def tweet_rows(loaded: DataFrame) -> DataFrame:
         F.col("retweeted_status.id").alias("retweeted_id"))
 
 
-def notices(classified: DataFrame) -> DataFrame:
-    """Typed delete, limit and stall-warning notices."""
+def notices(parsed: DataFrame) -> DataFrame:
+    """Typed delete, limit and stall-warning notices among parsed or classified lines."""
     v = F.col("_json")
 
     def get(path, dtype):
         return F.try_variant_get(v, path, dtype)
 
-    rows = classified.where(F.col("kind") == "notice").withColumn(
-        "notice", notice_kind(F.col("_keys")))
+    rows = parsed.withColumn("notice", notice_kind(F.col("_keys"))).where(F.col("notice").isNotNull())
     return rows.select(
         "line_id", "received_at", F.col("notice").alias("kind"),
         get("$.delete.status.id", "bigint").alias("status_id"),
