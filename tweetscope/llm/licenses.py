@@ -57,7 +57,7 @@ ORDINARY = [
 UNKNOWN = "unknown"
 #: A paragraph without any of these words is no licence notice.
 SPEAKS_OF_LICENCES = r"(?i)licen[cs]|copyright|permi(?:ssion|tted)|warrant|redistribut|public domain"
-FEATURES = 1 << 16
+FEATURES = 1 << 14
 
 
 @dataclass
