@@ -96,8 +96,8 @@ def test_reply_depth(spark, odd_tweets):
     parent = {}
     for r in rows:
         if r.id is not None:
-            # Repeated rows of an id may carry a null reply target; the known one wins.
-            known = [x for x in (parent.get(r.id), r.in_reply_to_status_id) if x is not None]
+            # Repeated rows of an id may disagree; the greatest target older than the tweet wins.
+            known = [x for x in (parent.get(r.id), r.in_reply_to_status_id) if x is not None and x < r.id]
             parent[r.id] = max(known) if known else None
     parent = {k: (v if v in parent else None) for k, v in parent.items()}
     replies = defaultdict(int)
