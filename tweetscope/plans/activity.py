@@ -257,8 +257,7 @@ def geo_place_mismatch(tweets: DataFrame, places: DataFrame) -> DataFrame:
     """Geotagged tweets whose point lies outside their tagged place's box.
 
     ``swapped`` tells whether the point with its elements exchanged would be
-    inside, the signature of a point stored as ``[latitude, longitude]``. The
-    place table is broadcast after a size check.
+    inside, the signature of a point stored as ``[latitude, longitude]``.
     """
     points = tweets.select(
         F.col("id").alias("tweet_id"), F.col("place.id").alias("place_id"),
