@@ -19,8 +19,10 @@ FORMS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Words that hold a digit or an at sign: what a pattern may mark.
-TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*"
+#: A word of digits and signs that is no IP address.
+GROUP = r"(?![0-9]++(?:\.[0-9]++){3})[^\s\p{L}\p{N}@]*+[0-9][^\s\p{L}@]*+(?!\S)"
+#: What a pattern may mark: numbers with all their groups, and words that hold a digit or an at sign.
+TOKEN = rf"(?<!\S)(?:{GROUP}(?:(?<![,;:!?.])\x20++(?!\+){GROUP})*+|[^\s0-9@]*+[0-9@]\S*+)"
 #: Characters of context looked at on either side.
 CONTEXT = 48
 
@@ -71,12 +73,11 @@ def known_forms(rows: DataFrame) -> DataFrame:
 
 
 def _tokens(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Every word with a digit or at sign, its patterns, and the kind of the known form it touches.
+    """Every match of ``TOKEN``, its patterns, and the kind of the known form it touches.
 
-    Returns ``id, version, start, end, value, patterns, kind``. The patterns of a word
-    are the two words before it and the one before it, where that is a plain word; so of a
-    number in groups, only the first group has any. A word that touches a known form takes
-    that form's value.
+    Returns ``id, version, start, end, value, patterns, kind``. The patterns of a match
+    are the two words before it, the one before it and the one after it, without signs and
+    where they are plain words. A match that touches a known form takes that form's value.
     """
     found = _matches(rows, "", TOKEN)
     marks = found.unionByName(known)
@@ -86,10 +87,10 @@ def _tokens(rows: DataFrame, known: DataFrame) -> DataFrame:
     marks = marks.withColumns({
         "reach": F.expr(f"max(if(kind = '', NULL, struct(end, kind, value))) {onward}"),
         "next": F.expr(f"min(if(kind = '', NULL, struct(start, kind, value))) {backward}")}).where("kind = ''")
-    words = F.split(F.rtrim(F.lower("before")), r"\s+")
 
-    def word(at: int) -> Column:
-        found = F.regexp_replace(F.coalesce(F.try_element_at(words, F.lit(at)), F.lit("")), r"^[^\p{L}\p{N}]+", "")
+    def word(side: str, at: int) -> Column:
+        words = F.filter(F.split(F.lower(side), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+        found = F.try_element_at(words, F.lit(at))
         return F.when(found.rlike(r"^\p{L}+$"), found)
 
     touched = F.when(F.col("reach.end") > F.col("start"), F.col("reach").dropFields("end")).when(
@@ -97,7 +98,8 @@ def _tokens(rows: DataFrame, known: DataFrame) -> DataFrame:
     return marks.withColumn("touched", touched).select(
         "id", "version", "start", "end",
         F.coalesce("touched.value", F.lower(F.regexp_replace("value", "[^0-9A-Za-z@]", ""))).alias("value"),
-        F.array_compact(F.array(F.concat(word(-2), F.lit(" "), word(-1)), word(-1))).alias("patterns"),
+        F.array_compact(F.array(F.concat(word("before", -2), F.lit(" "), word("before", -1)), word("before", -1),
+                                F.concat(F.lit("_ "), word("after", 1)))).alias("patterns"),
         F.col("touched.kind").alias("kind"))
 
 
