@@ -71,6 +71,15 @@ def test_licence_families(spark):
     assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == {(1, 1, "mit"), (2, 0, "unknown"), (3, 0, "gpl")}
 
 
+def test_notices_without_the_word_licence_are_found(spark):
+    rows = [(1, "Text.\nAll rights reserved.", "x"), (2, "GPLv3", "x"), (3, "CC BY-SA 4.0", "x"), (4, "This code is GPLv3.", "x"),
+            (5, "Copyright 2020 by Ann. All rights reserved.", "x"), (6, "Nothing of the kind here.", "x")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = licenses.find_licences(docs, licenses.train_licences(docs)).collect()
+    assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == {
+        (1, 1, "reserved"), (2, 0, "gpl"), (3, 0, "creative-commons"), (4, 0, "gpl"), (5, 0, "reserved")}
+
+
 def test_urls_follow_rules_and_then_their_template(spark):
     rules = [("org", "/", "allow"), ("spam.org", "/ads/1", "block"), ("org", "/x", "block")]
     rows = [(at, f"http://spam.org/ads/1{at}", "x") for at in range(40)]
