@@ -24,46 +24,44 @@ pound pounds ml l litre litres liter liters gallon gallons second seconds minute
 weeks month months year years dollar dollars cent cents euro euros percent degree degrees kmh mph volt volts watt
 watts""".split())
 NUMBER, UNIT, NAME = 1, 2, 3
-#: Flags in the low bits of a word's number; the rest is a hash of the word.
-CAPITAL, STOP, TYPED = 1, 2, 4
-FLAGS = 3
+#: Low bits of a word's number that hold its type, 0 for a plain word; the rest is a hash of the word.
+TYPE_BITS = 2
+#: Words that often open a sentence and are no names.
+OPENERS = frozenset("""a an the this that these those there here he she it we you they i his her its our your their my
+what which who whom whose when where why how if then than and or but so as at by for from in into of on to with without
+about after before during since until while because although each every all some any no not only one both many most
+is are was were be do does did has have had can could should would let find solve give given suppose consider
+el la los las un una unos unas en de que si cuando como le les une des du et dans quel quelle qui der die das ein eine
+und im wie was wer wenn""".split())
 #: log2 of the bits in the filter of item windows that goes to the tasks (2 MB).
 FILTER_BITS = 24
 
 
 def classify(word: bytes) -> int:
-    """Hash of the bare word, or its placeholder type, with flags for case and sentence end."""
-    text = word.decode("utf-8")
-    flags = STOP if text[-1:] in ".!?:" else 0
+    """Hash of the bare word in lower case, with its placeholder type in the low bits.
+
+    The type depends on the word alone, so a passage reads the same after any text. A
+    capital makes a name, except of words that often open a sentence.
+    """
+    text, kind = word.decode("utf-8"), 0
     bare = text.strip(".,;:!?()\"'")
     if not bare.isalpha():  # few words need the expressions
         bare = re.sub(r"^[\W_]+|[\W_]+$", "", text)
         if re.fullmatch(r"\d[\d.,:/-]*[^\W\d]{0,3}", bare):
-            return NUMBER << FLAGS | TYPED | flags
-    if bare.lower() in UNITS:
-        return UNIT << FLAGS | TYPED | flags
-    if bare[:1].isupper():
-        flags |= CAPITAL
-    return xxhash.xxh3_64_intdigest(bare.lower().encode()) >> FLAGS << FLAGS | flags
+            kind = NUMBER
+    plain = bare.lower()
+    if plain in UNITS:
+        kind = UNIT
+    elif not kind and bare[:1].isupper() and plain not in OPENERS:
+        kind = NAME
+    return xxhash.xxh3_64_intdigest(plain.encode()) >> TYPE_BITS << TYPE_BITS | kind
 
 
 class Templates:
     """Template words of texts and the values behind their placeholders."""
 
     def __init__(self):
-        self.classes, self.values = WordIds(classify), WordIds()
-
-    def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Template word ids, which of them are placeholders, and the words.
-
-        A capital makes a name only inside a sentence.
-        """
-        words = words_of(text)
-        marked = self.classes.ids(words)
-        inside = np.append(False, marked[:-1] & np.uint64(STOP) == 0)[:len(words)]
-        name = inside & (marked & np.uint64(CAPITAL) > 0)
-        ids = np.where(name, np.uint64(NAME), marked >> np.uint64(FLAGS))
-        return ids, name | (marked & np.uint64(TYPED) > 0), words
+        self.classes = WordIds(classify)
 
     def windows(self, text: str | None, sizes: list[int], wanted=None) -> list[tuple]:
         """``size, at, hash, slots`` of windows with at least as many plain words as placeholders.
@@ -71,8 +69,10 @@ class Templates:
         ``wanted`` tells from the hashes which windows to keep. Slots are the hashed
         values of the placeholders in order.
         """
-        ids, slot, words = self.of(text)
-        before = np.append(0, np.cumsum(slot))
+        marked = self.classes.ids(words_of(text))
+        literal, kind = marked >> np.uint64(TYPE_BITS), marked & np.uint64((1 << TYPE_BITS) - 1)
+        slot = kind > 0
+        ids, before = np.where(slot, kind, literal), np.append(0, np.cumsum(slot))
         found = []
         for size in sizes:
             hashes = window_hashes(ids, size)
@@ -80,8 +80,7 @@ class Templates:
             if wanted is not None:
                 keep &= wanted(hashes)
             for at in np.flatnonzero(keep).tolist():
-                values = [w.lower().strip(b".,;:!?()\"'") for w, s in zip(words[at:at + size], slot[at:at + size]) if s]
-                found.append((size, at, hashes[at].view("i8"), self.values.ids(values).view("i8")))
+                found.append((size, at, hashes[at].view("i8"), literal[at:at + size][slot[at:at + size]].view("i8")))
         return found
 
 
