@@ -14,3 +14,8 @@ def test_names_that_open_sentences_and_items_after_headings(spark):
     assert leaks(spark, item, item.replace("Anna", "Boris")) == [False]
     capital = "What is the capital of France?"
     assert leaks(spark, capital, "Question 4\n" + capital) == [True]
+
+
+def test_copies_full_of_names_and_numbers(spark):
+    for item in ("Alice Bob Carol Dave Erin Frank Grace Heidi Ivan Judy", "12 15 18 21 24 27 30 33 36 39 42"):
+        assert leaks(spark, item, "Before it. " + item + " After it.") == [True]

@@ -3,7 +3,8 @@
 Texts are reduced to templates in which numbers, units and names give way to typed
 placeholders. Windows of template words are joined by hash; then the values in the
 placeholders are compared: if each value of the item always became the same value in
-the document, the passage is the item, verbatim or with new parameters.
+the document, the passage is the item, verbatim or with new parameters. Windows are also
+joined by a hash of their own words, so copies are found however many placeholders they have.
 """
 
 import re
@@ -64,10 +65,11 @@ class Templates:
         self.classes = WordIds(classify)
 
     def windows(self, text: str | None, sizes: list[int], wanted=None) -> list[tuple]:
-        """``size, at, hash, slots`` of windows with at least as many plain words as placeholders.
+        """``size, at, hash, slots`` of all windows by their words, and of templates.
 
-        ``wanted`` tells from the hashes which windows to keep. Slots are the hashed
-        values of the placeholders in order.
+        Windows by their words have no slots. Templates are windows with placeholders and
+        at least as many plain words; their slots are the hashed values of the placeholders
+        in order. ``wanted`` tells from the hashes which windows to keep.
         """
         marked = self.classes.ids(words_of(text))
         literal, kind = marked >> np.uint64(TYPE_BITS), marked & np.uint64((1 << TYPE_BITS) - 1)
@@ -75,10 +77,12 @@ class Templates:
         ids, before = np.where(slot, kind, literal), np.append(0, np.cumsum(slot))
         found = []
         for size in sizes:
-            hashes = window_hashes(ids, size)
-            keep = (before[size:] - before[:-size])[:len(hashes)] * 2 <= size
+            exact, hashes = window_hashes(literal, size), window_hashes(ids, size)
+            slots = (before[size:] - before[:-size])[:len(hashes)]
+            same, keep = np.full(len(exact), True), (slots > 0) & (slots * 2 <= size)
             if wanted is not None:
-                keep &= wanted(hashes)
+                same, keep = wanted(exact), keep & wanted(hashes)
+            found += [(size, at, exact[at].view("i8"), literal[:0].view("i8")) for at in np.flatnonzero(same).tolist()]
             for at in np.flatnonzero(keep).tolist():
                 found.append((size, at, hashes[at].view("i8"), literal[at:at + size][slot[at:at + size]].view("i8")))
         return found
