@@ -19,3 +19,11 @@ def test_names_that_open_sentences_and_items_after_headings(spark):
 def test_copies_full_of_names_and_numbers(spark):
     for item in ("Alice Bob Carol Dave Erin Frank Grace Heidi Ivan Judy", "12 15 18 21 24 27 30 33 36 39 42"):
         assert leaks(spark, item, "Before it. " + item + " After it.") == [True]
+
+
+def test_values_that_coincide_and_one_changed_occurrence(spark):
+    item = "There were 12 apples and 7 pears in the old basket, and nobody ate the 12 apples or the 7 pears that day."
+    assert leaks(spark, item, item.replace("12", "5").replace("7", "5")) == [False]
+    long = ("On the first morning Anna walked slowly along the river with a small dog and a heavy bag of bread, "
+            "met an old friend near the bridge, and then Anna sat down under a tree to eat and to read until the sun went down.")
+    assert leaks(spark, long, long.replace("then Anna", "then Clara")) == [False]

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..operators.shipping import ship_by_value
 from .words import WordIds, window_hashes, words_of
@@ -114,12 +114,15 @@ def _window_filter(windows: DataFrame) -> tuple[list[int], np.ndarray]:
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", item: str = "item_id",
-                    text: str = "text", window: int = 8, coverage: float = 0.5) -> DataFrame:
+                    text: str = "text", window: int = 8, coverage: float = 0.5,
+                    mixed_coverage: float = 0.6) -> DataFrame:
     """Which documents contain which benchmark items.
 
     An item is found if windows of ``window`` template words that cover at least
-    ``coverage`` of its windows occur in the document, and in each stretch the values
-    of names, numbers and units correspond one to one. Returns ``key, version, item,
+    ``coverage`` of its windows occur in the document, and in each stretch every name,
+    number and unit of the item has one value. Of a stretch in which one has several, the
+    windows that equal the item's word for word count; an item found only with their help
+    needs ``mixed_coverage``. Returns ``key, version, item,
     coverage, verbatim``, one row for each pair found; ``version`` is a hash of the
     document's text, ``verbatim`` says that all those values are the item's own. Null
     and empty texts contain nothing and are found nowhere; rows that repeat an item or
@@ -149,19 +152,20 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", item
         search, f"id {kind}, version bigint, size int, place int, hash bigint, found array<bigint>")
     stretches = (windows.join(known, ["size", "hash"])
                  .groupBy("id", "version", "item", (F.col("place") - F.col("at")).alias("shift"))
-                 .agg(F.collect_set("at").alias("at"),
+                 .agg(F.collect_set("at").alias("at"), F.collect_set(F.when(F.size("slots") == 0, F.col("at"))).alias("same"),
                       F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "found")))).alias("pairs")))
+    steady = F.size(F.array_distinct(F.transform("pairs", lambda pair: pair["slots"]))) == F.size("pairs")
 
-    def values(side: str):
-        return F.size(F.array_distinct(F.transform("pairs", lambda pair: pair[side])))
+    def places(column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(column))))
 
     totals = known.groupBy("item").agg(F.count_distinct("at").alias("windows"))
-    return (stretches.where((values("slots") == F.size("pairs")) & (values("found") == F.size("pairs")))
-            .groupBy("id", "version", "item").agg(
-                F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("matched"),
-                F.bool_and(F.forall("pairs", lambda pair: pair["slots"] == pair["found"])).alias("verbatim"))
+    return (stretches.groupBy("id", "version", "item").agg(
+                places(F.when(steady, F.col("at"))).alias("steady"),
+                places(F.when(steady, F.col("at")).otherwise(F.col("same"))).alias("matched"),
+                (places("same") == places("at")).alias("verbatim"))
             .join(totals, "item").withColumn("coverage", F.col("matched") / F.col("windows"))
-            .where(F.col("coverage") >= coverage)
+            .where((F.col("steady") / F.col("windows") >= coverage) | (F.col("coverage") >= mixed_coverage))
             .select(F.col("id").alias(key), "version", F.col("item").alias(item), "coverage", "verbatim"))
 
 
