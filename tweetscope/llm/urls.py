@@ -9,6 +9,8 @@ that rules have settled are mostly blocked.
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ..session import work_dir
+
 #: (host, path prefix, verdict)
 Rule = tuple[str, str, str]
 
@@ -41,46 +43,61 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return fitting
 
 
-def _segment(path: Column, depth: int) -> Column:
-    """Segment ``depth`` (from 1), its numbers as ``*``; empty where the path has ended."""
-    return F.regexp_replace(F.coalesce(F.get(F.split(path, "/"), F.lit(depth)), F.lit("")), "[0-9]+", "*")
+def _shape(path: Column) -> Column:
+    """The path with its numbers as ``*``, without slashes at the end."""
+    return F.regexp_replace(F.regexp_replace(path, "/++$", ""), "[0-9]+", "*")
 
 
-def judge_templates(templates: DataFrame, variety: int, prior: float, reject_at: float,
+def judge_templates(shapes: DataFrame, variety: int, prior: float, reject_at: float,
                     similar: float) -> DataFrame:
-    """Decide every template ``host, first, second`` from its counts ``seen, bad`` of settled pages.
+    """Decide every path ``host, shape`` from its counts ``seen, bad`` of settled pages.
 
-    Returns ``host, first, second, template, share, rejected``.
+    Returns ``host, shape, template, share, rejected``. The tree of each site is built
+    level by level, each from sums by host and branch, until all paths have ended.
     """
-    sites = templates.groupBy("host").agg(
-        F.approx_count_distinct("first").alias("firsts"),
-        F.sum("seen").alias("site_seen"), F.sum("bad").alias("site_bad"))
-    total = sites.agg(F.sum("site_seen"), F.sum("site_bad")).first()
-    overall = (total[1] or 0) / total[0] if total[0] else 0.0
-    tree = templates.join(sites, "host").withColumn(
-        "branch", F.when(F.col("firsts") > variety, "*").otherwise(F.col("first")))
-    leaves = tree.groupBy("host", "branch").agg(F.approx_count_distinct("second").alias("seconds"))
-    tree = tree.join(leaves, ["host", "branch"]).withColumn("template", F.concat_ws(
-        "/", F.lit(""), "branch", F.when(F.col("seconds") > variety, "*").otherwise(F.col("second"))))
-
-    def smoothed(bad: str, seen: str, towards: Column) -> Column:
-        return (F.col(bad) + prior * towards) / (F.col(seen) + prior)
+    spark, base = shapes.sparkSession, work_dir(shapes.sparkSession, "url-templates")
 
-    branches = tree.groupBy("host", "template").agg(
-        F.sum("seen").alias("seen"), F.sum("bad").alias("bad"),
-        F.first(smoothed("site_bad", "site_seen", F.lit(overall))).alias("site_share"))
-    branches = branches.withColumn(
-        "band", F.floor(smoothed("bad", "seen", F.col("site_share")) / similar))
-    merged = branches.groupBy("host", "band").agg(
-        smoothed_sum(prior).alias("share"))
-    decided = branches.join(merged, ["host", "band"]).select(
-        "host", "template", "share", (F.col("share") > reject_at).alias("rejected"))
-    return tree.select("host", "first", "second", "template").join(decided, ["host", "template"])
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
 
-
-def smoothed_sum(prior: float) -> Column:
-    """The blocked share of several branches of a site together, smoothed towards the site's."""
-    return (F.sum("bad") + prior * F.first("site_share")) / (F.sum("seen") + prior)
+    # The empty segment at the end keeps a page apart from the pages below it.
+    tree = stored(shapes.withColumn("parts", F.concat(
+        F.filter(F.split("shape", "/"), lambda part: part != ""), F.array(F.lit("")))), "shapes")
+    total = tree.agg(F.sum("seen"), F.sum("bad"), F.max(F.size("parts"))).first()
+    overall = (total[1] or 0) / total[0] if total[0] else 0.0
+    # Of the branch above: its counts and what its share is smoothed towards.
+    tree = tree.withColumns({"template": F.lit(""), "above_seen": F.lit(0), "above_bad": F.lit(0),
+                             "towards": F.lit(overall)})
+    ended = None
+    for level in range((total[2] or 0) + 1):
+        branches = tree.groupBy("host", "template").agg(
+            F.sum("seen").alias("branch_seen"), F.sum("bad").alias("branch_bad"),
+            F.approx_count_distinct(F.get("parts", F.lit(level))).alias("next"),
+            F.first("above_seen").alias("above_seen"), F.first("above_bad").alias("above_bad"),
+            F.first("towards").alias("towards"))
+        # The rest of the branch above, without this one: no page counts twice.
+        rest_seen = F.greatest(F.col("above_seen") - F.col("branch_seen"), F.lit(0))
+        rest_bad = F.greatest(F.col("above_bad") - F.col("branch_bad"), F.lit(0))
+        branches = branches.select("host", "template", "branch_seen", "branch_bad", "next", (
+            (rest_bad + prior * F.col("towards")) / (rest_seen + prior)).alias("towards"))
+        tree = tree.select("host", "shape", "seen", "bad", "parts", "template").join(branches, ["host", "template"])
+        tree = stored(tree, f"level-{level}")
+        done = tree.where(F.size("parts") == level).select("host", "shape", "template", "branch_seen", "branch_bad", "towards")
+        ended = done if ended is None else ended.unionByName(done)
+        part = F.get("parts", F.lit(level))
+        tree = tree.where(F.size("parts") > level).select(
+            "host", "shape", "seen", "bad", "parts",
+            F.concat("template", F.lit("/"), F.when((part != "") & (F.col("next") > variety), "*").otherwise(part)).alias("template"),
+            F.col("branch_seen").alias("above_seen"), F.col("branch_bad").alias("above_bad"), "towards")
+    ended = ended.withColumn("own", (F.col("branch_bad") + prior * F.col("towards")) / (F.col("branch_seen") + prior))
+    ended = ended.withColumn("band", F.floor(F.col("own") / similar))
+    weight = F.col("branch_seen") + prior
+    merged = ended.groupBy("host", "template", "band").agg(F.first("own").alias("own"), F.first("branch_seen").alias("branch_seen")).groupBy(
+        "host", "band").agg((F.sum(F.col("own") * weight) / F.sum(weight)).alias("share"))
+    return ended.join(merged, ["host", "band"]).select(
+        "host", "shape", F.regexp_replace("template", "(?<=.)/$", "").alias("template"), "share",
+        (F.col("share") > reject_at).alias("rejected"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", variety: int = 50,
@@ -89,28 +106,29 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", variety: i
 
     A page with a rule takes the rule's verdict. The others are judged by templates:
 
-    * Paths are read as trees of their first two segments, numbers as wildcards. A
-      place with more than ``variety`` different segments becomes one wildcard.
-    * A template's blocked share among the pages that rules have settled is smoothed
-      towards its site's with the weight of ``prior`` pages, the site's towards that
-      of all pages. A site without settled pages thus follows the overall share.
+    * Paths are read as trees of all their segments, numbers as wildcards. A place
+      with more than ``variety`` different segments becomes one wildcard.
+    * A branch's blocked share among the pages that rules have settled is smoothed
+      towards that of the rest of the branch above with the weight of ``prior`` pages,
+      and so on up to the site and all pages. A branch with few settled pages thus
+      follows the one above, a site without any the overall share.
     * Templates of a site with shares in the same band of width ``similar`` are
       merged and take their common share; above ``reject_at`` they are blocked.
 
     Null urls and urls without ``://`` have an empty host and path and are judged
     with each other. Columns with these names are replaced, repeated rows stay. Pages
-    are counted with partial aggregation and joined with one row per template.
+    are counted with partial aggregation and joined with one row per path without numbers.
     """
     made = ("host", "path", "rule", "template", "verdict")
     kept = [c for c in pages.columns if c not in made]
     link = F.col(url).cast("string")
     rows = (pages.withColumns({"host": url_host(link), "path": url_path(link)})
             .withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
-            .withColumns({"first": _segment(F.col("path"), 1), "second": _segment(F.col("path"), 2)}))
-    templates = rows.groupBy("host", "first", "second").agg(
+            .withColumn("shape", _shape(F.col("path"))))
+    shapes = rows.groupBy("host", "shape").agg(
         F.count("fit").alias("seen"), F.count_if(F.col("fit.verdict") == "block").alias("bad"))
-    decided = judge_templates(templates, variety, prior, reject_at, similar)
-    return rows.join(decided, ["host", "first", "second"]).select(
+    decided = judge_templates(shapes, variety, prior, reject_at, similar)
+    return rows.join(decided, ["host", "shape"]).select(
         *kept, "host", "path", F.col("fit.rule").alias("rule"), "template",
         F.coalesce("fit.verdict", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"))
 
