@@ -5,7 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..sources.tables import load_table
-from . import bpe, decontaminate, licenses, minhash, neighbours, pii, quality, sharding, substrings, urls
+from . import (bpe, decontaminate, licenses, lines, minhash, neighbours, pii, quality, ranking, sharding, substrings,
+               urls)
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
@@ -72,3 +73,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return minhash.near_duplicates(load_table(spark, data_dir, "documents"), words=3, threshold=0.85)
+
+
+def lines_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without lines of 40 characters that five documents share."""
+    return lines.drop_shared_lines(load_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranking.rank_documents(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
