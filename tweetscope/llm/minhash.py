@@ -255,3 +255,33 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
             .withColumn("component_id", F.coalesce("least", "first", "id"))
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), "component_id",
                     F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept")))
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that :func:`near_duplicates` keeps, with all their columns.
+
+    Documents are told apart by key and text: if a key stands for several texts, or a row has no
+    key, each text is judged for itself. Of rows that agree in key and text one stays.
+    """
+    content = F.md5(F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary"))
+    texts = docs.groupBy(F.col(key).alias("_key"), content.alias("_content")).agg(F.count(F.lit(1)).alias("rows"))
+    keys = texts.groupBy("_key").agg(F.min("_content").alias("first"), F.count(F.lit(1)).alias("texts"), F.sum("rows").alias("rows"))
+    least, most_rows, unnamed = keys.agg(F.min("_key"), F.max("rows"), F.bool_or(F.col("_key").isNull())).first()
+    if (most_rows or 0) < 2 and not unnamed:
+        dropped = near_duplicates(docs, key, text, **options).where(~F.col("kept")).select(key)
+        return docs.join(dropped, key, "left_anti").select(*docs.columns)
+
+    # Further texts of a key and those without one get keys of their own, below all others. Both
+    # tables are written, so that the numbers hold if a task runs again.
+    spark, base = docs.sparkSession, work_dir(docs.sparkSession, "repeated-keys")
+    others = texts.join(keys.where("texts > 1 OR _key IS NULL").select(F.col("_key").alias("_same"), "first"),
+                        F.col("_key").eqNullSafe(F.col("_same"))).where("_key IS NULL OR _content != first")
+    others.select("_key", "_content", (F.lit(min(least or 0, 0) - 1) - F.monotonically_increasing_id()).alias("_own")
+                  ).write.parquet(f"{base}/keys")
+    own = spark.read.parquet(f"{base}/keys")
+    single = docs.withColumn("_content", content).dropDuplicates([key, "_content"])
+    single.join(own.withColumnRenamed("_content", "_of"), F.col(key).eqNullSafe(F.col("_key")) & (F.col("_content") == F.col("_of")),
+                "left").withColumn("_own", F.coalesce("_own", key)).select(*docs.columns, "_own").write.parquet(f"{base}/documents")
+    named = spark.read.parquet(f"{base}/documents")
+    dropped = near_duplicates(named, "_own", text, **options).where(~F.col("kept")).select("_own")
+    return named.join(dropped, "_own", "left_anti").select(*docs.columns)
