@@ -21,10 +21,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and one of rows that repeat a ``doc_id``."""
-    groups = minhash.near_duplicates(docs)
-    dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, and one of rows that repeat ``doc_id`` and text."""
+    return minhash.drop_near_duplicates(docs)
 
 
 def drop_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

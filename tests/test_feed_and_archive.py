@@ -165,3 +165,18 @@ def test_extending_history_with_older_snapshots(spark, data_root):
     early = snaps.where(F.col("fetched_at") < F.lit(cut).cast("timestamp_ntz"))
     extended = profiles.extend_profile_history(profiles.profile_history(late), late, early)
     assert sorted(extended.collect()) == sorted(profiles.profile_history(snaps).collect())
+
+
+def test_objects_with_repeated_keys_load(spark):
+    lines = ['{"id":1,"text":"a","text":"b"}', '{"id":1,"user":{"id":2,"id":3}}', '{"id":"1","id":"2"}',
+             '{"id":1,"id":2} x', '{"id":1,"id":2}{"id":3}', '{"id":1,"id":2', '{"id":1,"id":2},"b":{"id":1,"id":2}',
+             '{"limit":{"track":1,"track":5},"limit":{"track":7}}', '{"delete":{"status":{"id":4,"id":4}}}',
+             '[{"id":1,"id":2}]', '{"id":1,"retweet_count":"x","retweet_count":"y"}']
+    frame = spark.createDataFrame([(at, line) for at, line in enumerate(lines)], "line_id long, line string").withColumn(
+        "received_at", F.lit(None).cast("timestamp_ntz"))
+    kinds = [row["kind"] for row in parser.classify(frame).orderBy("line_id").collect()]
+    assert kinds == ["tweet", "tweet", "not_tweet"] + ["unparsable"] * 4 + ["notice"] * 2 + ["unparsable", "bad_type"]
+    loaded = {row["line_id"]: row for row in parser.loaded_tweets(parser.classify(frame)).collect()}
+    assert loaded[0]["text"] == "b" and loaded[1]["user"]["id"] == 3
+    assert [(row["track"], row["status_id"]) for row in parser.notices(parser.parse_lines(frame)).orderBy("line_id").collect()
+            ] == [(7, None), (None, 4)]

@@ -3,7 +3,7 @@
 Each line gets exactly one kind:
 
 * ``blank``      - empty or only spaces, tabs, CR and LF
-* ``unparsable`` - not one valid JSON object (cut-off lines, plain text, arrays)
+* ``unparsable`` - not one valid JSON object (cut-off lines, plain text, arrays); keys may repeat
 * ``notice``     - an object with a top-level ``delete``, ``limit`` or ``warning`` key
 * ``tweet``      - an object whose ``id`` is a JSON integer
 * ``bad_type``   - a tweet with a value whose JSON type its schema field cannot
@@ -25,6 +25,9 @@ CORRUPT = "_corrupt_record"
 PARSE_SCHEMA = T.StructType(TWEET_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType(), True)])
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 NOTICE_KEYS = ("delete", "limit", "warning")
+#: The values that are read of an object besides those of a tweet.
+READ_OF_OBJECTS = ("id variant, delete struct<status struct<id variant, user_id variant>, timestamp_ms variant>, "
+                   "limit struct<track variant, timestamp_ms variant>, warning struct<percent_full variant>")
 QUARANTINE_KINDS = ("blank", "unparsable", "not_tweet", "bad_type")
 
 
@@ -42,17 +45,35 @@ def single_json_value(text: Column) -> Column:
     return F.when(complete, F.element_at(values, 1))
 
 
-def _json_fields() -> Column:
-    return F.try_variant_get(F.col("_json"), "$", "map<string,variant>")
+def repeated_keys_value(text: Column) -> Column:
+    """What the loader reads of an object in which some key occurs twice, as a variant; null for other lines.
+
+    Variants take no repeated keys, so the values in question are read by a schema; of a repeated
+    key the last value counts. The line stands inside an object that ends with its hash, to tell
+    whether anything follows it.
+    """
+    mark = F.xxhash64(text).cast("string")
+    around = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit(',"'), mark, F.lit('":0}')))
+    single = F.json_object_keys(text).isNotNull() & (around == F.array(F.lit("v"), mark))
+    return F.when(single, F.to_variant_object(F.from_json(text, READ_OF_OBJECTS)))
+
+
+def line_value(text: Column) -> Column:
+    """The line's JSON value as a variant, null unless the line holds exactly one."""
+    return F.coalesce(single_json_value(text), repeated_keys_value(text))
 
 
 def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add the line's JSON value as the variant ``_json`` and its top-level keys ``_keys``.
 
-    ``_keys`` is null unless the value is an object.
+    ``_json`` is null unless the line holds exactly one value, ``_keys`` unless that is an object.
     """
-    return (with_column_once(lines, "_json", single_json_value(F.col(line)))
-            .withColumn("_keys", F.map_keys(_json_fields())))
+    single = with_column_once(lines, "_single", single_json_value(F.col(line)))
+    again = F.when(F.col("_single").isNull(), repeated_keys_value(F.col(line)))
+    parsed = with_column_once(single, "_again", again)
+    keys = F.when(F.col("_again").isNotNull(), F.json_object_keys(line)).otherwise(
+        F.map_keys(F.try_variant_get("_single", "$", "map<string,variant>")))
+    return parsed.withColumns({"_json": F.coalesce("_single", "_again"), "_keys": keys}).drop("_single", "_again")
 
 
 def classify(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -63,7 +84,7 @@ def classify(lines: DataFrame, line: str = "line") -> DataFrame:
     parsed again, with the declared schema.
     """
     text = F.col(line)
-    staged = parse_lines(lines, line).withColumn("_id_type", F.schema_of_variant(_json_fields()["id"]))
+    staged = parse_lines(lines, line).withColumn("_id_type", F.schema_of_variant(F.try_variant_get("_json", "$.id", "variant")))
     has_integer_id = F.coalesce(F.col("_id_type") == "BIGINT", F.lit(False))
     notice = notice_kind(F.col("_keys")).isNotNull()
     with_tweet = with_column_once(
