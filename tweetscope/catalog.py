@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from . import TOPIC_KEYWORDS
 from . import functions as cols
 from .operators import relational
-from .plans import (activity, archive, batch, feed, graphs, learning, locations, nightly, profiles, reports,
-                    sketches, topic as topic_plans, words)
+from .plans import (activity, archive, audience, batch, density, feed, graphs, learning, locations, nightly, profiles,
+                    reports, sketches, topic as topic_plans, trends, words)
 from .session import work_dir
 from .sources import feed as feed_parser, sinks, tables
 from .sources.sinks import write_table
@@ -330,10 +330,46 @@ def mention_components(spark, data_dir):
     return graphs.mention_components(_tweets(spark, data_dir))
 
 
+def mention_cores(spark, data_dir):
+    return graphs.mention_cores(_tweets(spark, data_dir))
+
+
+def mention_triangles(spark, data_dir):
+    return graphs.mention_triangles(_tweets(spark, data_dir))
+
+
+def locate_accounts(spark, data_dir):
+    return graphs.locate_accounts(_tweets(spark, data_dir))
+
+
 def reply_depth(spark, data_dir):
     return graphs.reply_depth(_tweets(spark, data_dir))
 
 
+# Trends, audience and dense areas -------------------------------------------
+
+def topic_counts_by_level(spark, data_dir):
+    return trends.topic_counts_by_level(_topic(spark, data_dir))
+
+
+def topic_change_points(spark, data_dir):
+    return trends.topic_change_points(_topic(spark, data_dir))
+
+
+def hashtag_sequences(spark, data_dir):
+    return trends.hashtag_sequences(_tweets(spark, data_dir))
+
+
+def audience_sketches(spark, data_dir):
+    path = work_dir(spark, "audience_sketches")
+    audience.store_audience(_topic(spark, data_dir), path)
+    return audience.weekly_audience(audience.stored_audience(spark, path))
+
+
+def dense_topic_areas(spark, data_dir):
+    return density.dense_topic_areas(_topic(spark, data_dir))
+
+
 # Learning ------------------------------------------------------------------
 
 def lang_identifier(spark, data_dir):
