@@ -16,7 +16,7 @@ from .session import work_dir
 from .sources import feed as feed_parser, sinks, tables
 from .sources.sinks import write_table
 from .sources.tables import load_table
-from .streaming import feed as streams
+from .streaming import feed as streams, matching
 
 
 def _tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,6 +424,18 @@ def stream_watermark_hourly(spark, data_dir):
     return spark.read.schema("hour timestamp_ntz, country string, tweet_count bigint").parquet(out + "/hours")
 
 
+def stream_tweet_lifetimes(spark, data_dir):
+    out = work_dir(spark, "stream_tweet_lifetimes")
+    matching.start_tweet_lifetimes(_feed_stream(spark, data_dir), out + "/matches", out + "/checkpoint")
+    return matching.tweet_lifetimes(spark, out + "/matches")
+
+
+def stream_posting_bursts(spark, data_dir):
+    out = work_dir(spark, "stream_posting_bursts")
+    matching.start_posting_bursts(_feed_stream(spark, data_dir), out + "/bursts", out + "/checkpoint")
+    return matching.posting_bursts(spark, out + "/bursts")
+
+
 # Batch entry point -----------------------------------------------------------
 
 def report_batch(spark, data_dir):
