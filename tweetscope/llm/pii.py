@@ -1,14 +1,18 @@
 """Personal data: fixed forms, and identifiers that keep their company.
 
 Emails, IP addresses, card and phone numbers are found by their form. They are the
-seeds of a bootstrap: the words around them become patterns, patterns are scored by
-how many of their instances are known, instances by the patterns they occur in, and
-after some rounds the trusted patterns mark identifiers whose form alone says nothing.
+seeds of a bootstrap, with long hexadecimal numbers as seeds of a kind of their own, secrets.
+The words around them become patterns, patterns are scored for each kind by how many of
+all their occurrences are known, instances by the patterns they occur in, and after some
+rounds the trusted patterns mark identifiers whose form alone says nothing.
 Everything runs as SQL expressions, joins and aggregations.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ..operators.relational import with_column_once
 from ..session import work_dir
 
 #: Regular expressions of each kind, in the order in which kinds are listed. Possessive
@@ -19,6 +23,10 @@ FORMS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: All kinds in the order in which they are listed; secrets are found by their company alone.
+KINDS = (*FORMS, "secret")
+#: Letters and digits of a token that is taken for a secret while patterns are learnt.
+SECRET_SEED = "^(?=.*[0-9])(?=.*[a-f])[0-9a-f]{32,}$"
 #: A word of digits and signs that is no IP address.
 GROUP = r"(?![0-9]++(?:\.[0-9]++){3})[^\s\p{L}\p{N}@]*+[0-9][^\s\p{L}@]*+(?!\S)"
 #: What a pattern may mark: numbers with all their groups, and words that hold a digit or an at sign.
@@ -95,36 +103,60 @@ def _tokens(rows: DataFrame, known: DataFrame) -> DataFrame:
 
     touched = F.when(F.col("reach.end") > F.col("start"), F.col("reach").dropFields("end")).when(
         F.col("next.start") < F.col("end"), F.col("next").dropFields("start"))
+    plain = F.lower(F.regexp_replace("value", "[^0-9A-Za-z@]", ""))
+    opening = F.length(F.regexp_extract("value", "^[\"'`]*", 0))
+    closing = F.length(F.regexp_extract("value", r"[^\p{L}\p{N})]*$", 0))
     return marks.withColumn("touched", touched).select(
-        "id", "version", "start", "end",
-        F.coalesce("touched.value", F.lower(F.regexp_replace("value", "[^0-9A-Za-z@]", ""))).alias("value"),
+        "id", "version", (F.col("start") + opening).alias("start"), (F.col("end") - closing).alias("end"),
+        F.coalesce("touched.value", plain).alias("value"),
         F.array_compact(F.array(F.concat(word("before", -2), F.lit(" "), word("before", -1)), word("before", -1),
                                 F.concat(F.lit("_ "), word("after", 1)))).alias("patterns"),
-        F.col("touched.kind").alias("kind"))
+        F.coalesce("touched.kind", F.when(plain.rlike(SECRET_SEED), "secret")).alias("kind"),
+        F.col("touched").isNotNull().alias("base"))
+
+
+def occurrences(rows: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``pattern, occurrences``: how often the words of each pattern stand in all texts, whatever is beside them."""
+    words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    split = with_column_once(rows.select("text"), "words", words)
+    pairs = F.transform(F.sequence(F.lit(2), F.greatest(F.size("words"), F.lit(2))), lambda at: F.concat_ws(
+        " ", F.get("words", at - 2), F.get("words", at - 1)))
+    each = split.select(F.explode("words").alias("said")).unionByName(split.select(F.explode(pairs).alias("said")))
+    said = F.regexp_replace("pattern", "^_ ", "")
+    return (each.join(patterns.select(said.alias("said")).distinct(), "said")
+            .groupBy("said").agg(F.count(F.lit(1)).alias("occurrences"))
+            .join(patterns.select("pattern", said.alias("said")), "said").select("pattern", "occurrences"))
 
 
-def trusted_patterns(tokens: DataFrame, rounds: int, trust: float, support: int, prior: float = 1.0) -> DataFrame:
+def trusted_patterns(tokens: DataFrame, rows: DataFrame, stored: Callable[[DataFrame, str], DataFrame], rounds: int,
+                     trust: float, support: int, prior: float = 1.0) -> DataFrame:
     """Score the graph of patterns and values; ``pattern, kind`` of the patterns to trust.
 
-    A known value has belief 1. A pattern scores the mean belief of its distinct values,
-    with ``prior`` unbelieved ones added; an unknown value then takes the score of its
-    best pattern, and so on for ``rounds`` rounds. A pattern is trusted from a score of
-    ``trust`` on if at least ``support`` different known values stand in it; it marks the
-    kind most of them have.
+    A known value has belief 1 in its kind. A pattern's score for a kind is the belief in its distinct
+    values, divided by their number, its occurrences beside ordinary words in ``rows`` and ``prior``.
+    An unknown value then takes the score of its best pattern, and so on for ``rounds`` rounds. A
+    pattern is trusted from a score of ``trust`` on if at least ``support`` different known values of
+    the kind stand in it. Only patterns with that support are scored.
     """
-    edges = tokens.select(F.explode("patterns").alias("pattern"), "value", "kind").groupBy("pattern", "value").agg(
-        F.max("kind").alias("kind"))
-    values = edges.groupBy("value").agg(F.max("kind").alias("own"))
-    belief = values.select("value", F.when(F.col("own").isNotNull(), 1.0).otherwise(0.0).alias("belief"))
-    for _ in range(rounds):
-        scores = edges.join(belief, "value").groupBy("pattern").agg(
-            (F.sum("belief") / (F.count(F.lit(1)) + prior)).alias("score"))
-        best = edges.join(scores, "pattern").groupBy("value").agg(F.max("score").alias("best"))
-        belief = values.join(best, "value").select(
-            "value", F.when(F.col("own").isNotNull(), 1.0).otherwise(F.col("best")).alias("belief"))
-    return (edges.join(scores, "pattern").groupBy("pattern").agg(
-        F.first("score").alias("score"), F.count("kind").alias("known"), F.mode("kind").alias("kind"))
-        .where((F.col("score") >= trust) & (F.col("known") >= support)).select("pattern", "kind"))
+    uses = tokens.select(F.explode("patterns").alias("pattern"), "value", "kind").groupBy("pattern", "value").agg(
+        F.max("kind").alias("kind"), F.count(F.lit(1)).alias("uses"))
+    backed = uses.where("kind IS NOT NULL").groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("known")).where(
+        F.col("known") >= support)
+    totals = uses.groupBy("pattern").agg(F.count(F.lit(1)).alias("values"), F.sum("uses").alias("uses"))
+    able = stored(backed.join(totals, "pattern"), "backed-patterns")
+    said = occurrences(rows, able.select("pattern").distinct())
+    # What a score is divided by; words beside other words weigh as much as values do.
+    able = stored(able.join(said, "pattern", "left").select(
+        "pattern", "kind", (F.col("values") + F.greatest(F.coalesce("occurrences", F.lit(0)) - F.col("uses"), F.lit(0)) + prior
+                            ).alias("size")), "scored-patterns")
+    edges = stored(uses.withColumnRenamed("kind", "own").join(able, "pattern"), "edges")
+    belief = F.when(F.col("own") == F.col("kind"), 1.0).otherwise(0.0)
+    scores = edges.groupBy("pattern", "kind").agg((F.sum(belief) / F.first("size")).alias("score"))
+    for _ in range(rounds - 1):
+        best = edges.where("own IS NULL").join(scores, ["pattern", "kind"]).groupBy("value", "kind").agg(F.max("score").alias("best"))
+        scores = edges.join(best, ["value", "kind"], "left").groupBy("pattern", "kind").agg(
+            (F.sum(F.coalesce("best", belief)) / F.first("size")).alias("score"))
+    return scores.where(F.col("score") >= trust).select("pattern", "kind")
 
 
 def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", rounds: int = 3,
@@ -132,8 +164,8 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", roun
     """All spans of personal data: ``key, version, kind, start, end, base``.
 
     Positions count code points from 0, the end is exclusive. ``base`` spans have a known
-    form; the others stand in trusted patterns (see :func:`trusted_patterns`) and touch no
-    base span. ``version`` is a hash of the text. Null and empty texts have none; rows that
+    form; the others, secrets among them, stand in trusted patterns (see
+    :func:`trusted_patterns`) and touch no base span. ``version`` is a hash of the text. Null and empty texts have none; rows that
     repeat key and text give their spans once. Spans of different kinds may overlap.
     """
     spark, base = docs.sparkSession, work_dir(docs.sparkSession, "personal-data")
@@ -146,8 +178,8 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", roun
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(body).alias("version"), body.alias("text"))
     known = stored(known_forms(rows), "known")
     tokens = stored(_tokens(rows, known), "tokens")
-    patterns = trusted_patterns(tokens, rounds, trust, support)
-    guessed = (tokens.where("kind IS NULL").select("id", "version", "start", "end", F.explode("patterns").alias("pattern"))
+    patterns = stored(trusted_patterns(tokens, rows, stored, rounds, trust, support), "patterns")
+    guessed = (tokens.where("NOT base").select("id", "version", "start", "end", F.explode("patterns").alias("pattern"))
                .join(patterns, "pattern").groupBy("id", "version", "start", "end").agg(F.min("kind").alias("kind")))
     columns = ["id", "version", "kind", "start", "end"]
     return (known.select(*columns, F.lit(True).alias("base"))
@@ -158,10 +190,10 @@ def span_digests(docs: DataFrame, key: str = "doc_id", text: str = "text", **opt
     """One row for each document: counts of base spans by kind, their digest, and all spans.
 
     Returns ``key, n_email, n_ip, n_card, n_phone, base_sha256, spans``; spans are written
-    ``kind:start:end``, by start and then by kind as in ``FORMS``, joined by commas.
+    ``kind:start:end``, by start and then by kind as in ``KINDS``, joined by commas.
     """
     spans = personal_data(docs, key, text, **options)
-    place = F.array_position(F.array(*map(F.lit, FORMS)), F.col("kind"))
+    place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     written = F.concat_ws(":", "kind", F.col("start").cast("string"), F.col("end").cast("string"))
     entry = F.struct("start", place.alias("place"), "end", written.alias("written"), "base")
     lists = spans.groupBy(F.col(key).alias("_key"), F.col("version").alias("_version")).agg(

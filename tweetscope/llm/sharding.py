@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 #: Groups in which rows are numbered; with 40 shards, a trillion rows give 6 million each.
 NUMBERING_GROUPS = 4096
+#: Jumps made for every key; even with thousands of shards hardly a key in a million needs more.
+FIRST_JUMPS = 24
 
 
 def jump_shard(key: Column, shards: int) -> Column:
@@ -29,9 +31,17 @@ def jump_shard(key: Column, shards: int) -> Column:
             state["next"].alias("shard"), F.greatest(target, state["next"] + 1).alias("next"))
         ).otherwise(state)
 
+    def place(state: Column) -> Column:
+        return state["shard"].cast("int")
+
+    def rest(state: Column) -> Column:
+        """Go on for the few keys that have not jumped past the last shard yet."""
+        return F.when(state["next"] >= shards, place(state)).otherwise(
+            F.aggregate(F.sequence(F.lit(FIRST_JUMPS + 1), F.lit(shards)), state, jump, place))
+
     start = F.struct(F.lit(0).cast("long").alias("shard"), F.lit(0).cast("long").alias("next"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(shards)), start, jump,
-                       lambda state: state["shard"].cast("int"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(min(shards, FIRST_JUMPS))), start, jump,
+                       rest if shards > FIRST_JUMPS else place)
 
 
 def assign_shards(docs: DataFrame, key: str, shards: int, out: str = "shard",
