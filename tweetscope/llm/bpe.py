@@ -21,6 +21,7 @@ from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
@@ -33,6 +34,8 @@ ship_by_value(__name__)
 SPLIT_PATTERN = (r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 CACHED_PIECES = 300_000
+#: Characters merged at a time where the ids of a whole batch are held as well.
+MERGED_CHARS = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -224,9 +227,11 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text
     docs = docs.drop(out) if out != text else docs
 
     def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        # A worker that ran other tasks before still holds the memory of their batches.
+        pa.default_memory_pool().release_unused()
         encoder = Encoder(ranks)
         for batch in texts:
-            yield pd.Series([np.frombuffer(ids, "<i4") for ids in encoder.encode(batch)], dtype=object)
+            yield pd.Series([np.frombuffer(ids, "<i4") for ids in encoder.encode(batch, MERGED_CHARS)], dtype=object)
 
     return docs.withColumn(out, F.pandas_udf(encoded, "array<int>")(F.col(text).cast("string")))
 
