@@ -35,6 +35,16 @@ def test_ids_equal_those_of_the_library(spark, ranks):
     assert digests.where("own != decoded_sha256").isEmpty()
 
 
+def test_slices_of_a_batch_keep_their_rows(spark, ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "MERGED_CHARS", 100)
+    texts = [None, "", "", "word " * 90, "", "a b", *["some more words"] * 40, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = bpe.decode_documents(bpe.encode_documents(docs, ranks), ranks).orderBy("doc_id").collect()
+    assert [bytes(r["decoded"]).decode() for r in rows] == [text or "" for text in texts]
+    for few in (docs.where("text IS NULL"), docs.limit(0)):
+        assert all(r["token_ids"] == [] for r in bpe.encode_documents(few, ranks).collect())
+
+
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.standard_normal((600, 16)).astype("f4")

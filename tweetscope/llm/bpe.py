@@ -22,8 +22,10 @@ from itertools import filterfalse
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from ..operators.shipping import ship_by_value
 
@@ -34,7 +36,7 @@ ship_by_value(__name__)
 SPLIT_PATTERN = (r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 CACHED_PIECES = 300_000
-#: Characters merged at a time where the ids of a whole batch are held as well.
+#: Characters merged at a time where the documents stay beside their ids.
 MERGED_CHARS = 1_000_000
 
 
@@ -219,21 +221,32 @@ class Encoder(dict):
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
                      out: str = "token_ids") -> DataFrame:
-    """Add ``out``, the token ids of ``text`` as an array of integers.
+    """Add ``out``, the token ids of ``text`` as an array of integers, behind the other columns.
 
     A null text counts as empty and gives an empty array. All other columns
-    stay; a column already named ``out`` is replaced.
+    stay; a column already named ``out`` is replaced. Rows go to the tasks in
+    batches and come back in slices of about ``MERGED_CHARS`` bytes of text, so a
+    task holds the ids of one slice, or of one longer text.
     """
-    docs = docs.drop(out) if out != text else docs
+    kept = [name for name in docs.columns if name != out]
 
-    def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker that ran other tasks before still holds the memory of their batches.
         pa.default_memory_pool().release_unused()
         encoder = Encoder(ranks)
-        for batch in texts:
-            yield pd.Series([np.frombuffer(ids, "<i4") for ids in encoder.encode(batch, MERGED_CHARS)], dtype=object)
-
-    return docs.withColumn(out, F.pandas_udf(encoded, "array<int>")(F.col(text).cast("string")))
+        for batch in batches:
+            texts = batch.column(text).cast(pa.string())
+            ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype="i8") // MERGED_CHARS
+            cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), batch.num_rows]
+            for start, stop in zip(cuts, cuts[1:]):
+                ids = list(encoder.encode(texts[start:stop].to_pylist(), MERGED_CHARS))
+                offsets = np.cumsum([0, *(len(one) // 4 for one in ids)], dtype="i4")
+                arrays = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+                part = batch.slice(start, stop - start)
+                yield pa.RecordBatch.from_arrays([*(part.column(name) for name in kept), arrays], [*kept, out])
+
+    schema = StructType([docs.schema[name] for name in kept]).add(out, ArrayType(IntegerType()))
+    return docs.mapInArrow(encoded, schema)
 
 
 def decode_documents(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids",
