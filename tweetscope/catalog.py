@@ -11,7 +11,7 @@ from . import TOPIC_KEYWORDS
 from . import functions as cols
 from .operators import relational
 from .plans import (activity, archive, audience, batch, density, feed, graphs, learning, locations, nightly, profiles,
-                    reports, sketches, topic as topic_plans, trends, words)
+                    reports, sketches, topic as topic_plans, trends, upkeep, words)
 from .session import work_dir
 from .sources import feed as feed_parser, sinks, tables
 from .sources.sinks import write_table
@@ -294,6 +294,16 @@ def archive_by_day(spark, data_dir):
     return archive.archive_by_day(_tweets(spark, data_dir), work_dir(spark, "archive_by_day") + "/days")
 
 
+def erase_gone_accounts(spark, data_dir):
+    return upkeep.erase_gone_accounts(_tweets(spark, data_dir), load_table(spark, data_dir, "profiles"),
+                                      work_dir(spark, "erase_gone_accounts"))
+
+
+def repair_archive(spark, data_dir):
+    return upkeep.repair_archive(_tweets(spark, data_dir), load_table(spark, data_dir, "places"),
+                                 work_dir(spark, "repair_archive"))
+
+
 def nightly_refresh(spark, data_dir):
     return nightly.nightly_refresh(_tweets(spark, data_dir), _lines(spark, data_dir), work_dir(spark, "nightly_refresh"))
 

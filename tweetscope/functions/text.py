@@ -7,6 +7,10 @@ from pyspark.sql import Column, functions as F
 # Client name: text after the first '>' up to the first '</a>' after it.
 CLIENT_PATTERN = r"(?s)^[^>]*>(.*?)</a>"
 
+# A hashtag in a text: letters, marks, digits and underscores, with single hyphens between
+# them, after a '#' that no word runs into. One that an ellipsis cuts off doesn't match.
+HASHTAG_PATTERN = r"(?<![\p{L}\p{Nd}_])#((?:[\p{L}\p{M}\p{Nd}_]++(?:-[\p{L}\p{M}\p{Nd}_]++)*+))(?!…)"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -12,6 +12,7 @@ from pyspark.sql import Column, functions as F
 
 # Month abbreviations in calendar order, as written by the tweet format.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 TWEET_TIME_PATTERN = (
     r"^[A-Za-z]{3} (" + "|".join(MONTHS) + r") \d{2} \d{2}:\d{2}:\d{2} \+0000 \d{4}$"
@@ -48,6 +49,16 @@ def parse_tweet_time(c) -> Column:
     return F.try_cast(text, "timestamp_ntz") if hasattr(F, "try_cast") else text.try_cast("timestamp_ntz")
 
 
+def tweet_time_text(ntz) -> Column:
+    """A UTC wall clock as ``EEE MMM dd HH:mm:ss +0000 yyyy``, without its fraction."""
+    ntz = _col(ntz)
+    text = ntz.cast("string")
+    return F.when(ntz.isNotNull(), F.concat_ws(
+        " ", F.get(F.array(*map(F.lit, WEEKDAYS)), F.weekday(ntz)),
+        F.get(F.array(*map(F.lit, MONTHS)), F.month(ntz) - 1), F.substring(text, 9, 2),
+        F.substring(text, 12, 8), F.lit("+0000"), F.substring(text, 1, 4)))
+
+
 def hour_start(ntz) -> Column:
     """A ``TIMESTAMP_NTZ`` truncated to its hour, from calendar parts (zone-free)."""
     ntz = _col(ntz)
