@@ -2,11 +2,13 @@
 
 Rules settle the pages they fit. The pages that no rule fits are judged by the
 company they keep: the paths of a site form a tree in which segments that vary
-(numbers, or many different values in one place) become wildcards and branches
-of like composition are merged, and a branch is rejected when the pages in it
-that rules have settled are mostly blocked.
+(numbers, or many different values in one place) become wildcards and so do branches
+that their counts don't tell from the others beside them, and a branch is rejected when
+the pages in it that rules have settled are mostly blocked.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..session import work_dir
@@ -48,12 +50,21 @@ def _shape(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(path, "/++$", ""), "[0-9]+", "*")
 
 
-def judge_templates(shapes: DataFrame, variety: int, prior: float, reject_at: float,
-                    similar: float) -> DataFrame:
+def _apart(seen: Column, bad: Column, other_seen: Column, other_bad: Column, apart: float) -> Column:
+    """Whether two blocked shares differ by over ``apart`` standard errors; never without settled pages on both sides."""
+    both, blocked = F.greatest(seen + other_seen, F.lit(1)), bad + other_bad
+    gap = bad / F.greatest(seen, F.lit(1)) - other_bad / F.greatest(other_seen, F.lit(1))
+    spread = blocked / both * (1 - blocked / both) * both / F.greatest(seen * other_seen, F.lit(1))
+    return (seen > 0) & (other_seen > 0) & (gap * gap > apart * apart * spread)
+
+
+def judge_templates(shapes: DataFrame, variety: int, prior: float, reject_at: float, apart: float) -> DataFrame:
     """Decide every path ``host, shape`` from its counts ``seen, bad`` of settled pages.
 
-    Returns ``host, shape, template, share, rejected``. The tree of each site is built
-    level by level, each from sums by host and branch, until all paths have ended.
+    Returns ``host, shape, template, share, rejected``. The tree of each site is divided
+    from the top. A branch with one path, or whose settled pages agree, is decided as it
+    is, and segments that all paths of a branch share are passed at once. So a step is
+    needed only for each place where mixed branches part, however deep the paths are.
     """
     spark, base = shapes.sparkSession, work_dir(shapes.sparkSession, "url-templates")
 
@@ -64,72 +75,91 @@ def judge_templates(shapes: DataFrame, variety: int, prior: float, reject_at: fl
     # The empty segment at the end keeps a page apart from the pages below it.
     tree = stored(shapes.withColumn("parts", F.concat(
         F.filter(F.split("shape", "/"), lambda part: part != ""), F.array(F.lit("")))), "shapes")
-    total = tree.agg(F.sum("seen"), F.sum("bad"), F.max(F.size("parts"))).first()
+    total = tree.agg(F.sum("seen"), F.sum("bad")).first()
     overall = (total[1] or 0) / total[0] if total[0] else 0.0
     # Of the branch above: its counts and what its share is smoothed towards.
-    tree = tree.withColumns({"template": F.lit(""), "above_seen": F.lit(0), "above_bad": F.lit(0),
-                             "towards": F.lit(overall)})
-    ended = None
-    for level in range((total[2] or 0) + 1):
+    tree = tree.withColumns({"template": F.lit(""), "above_seen": F.lit(0).cast("long"),
+                             "above_bad": F.lit(0).cast("long"), "towards": F.lit(overall)})
+    steps = []
+    while not steps or not tree.isEmpty():
         branches = tree.groupBy("host", "template").agg(
             F.sum("seen").alias("branch_seen"), F.sum("bad").alias("branch_bad"),
-            F.approx_count_distinct(F.get("parts", F.lit(level))).alias("next"),
-            F.first("above_seen").alias("above_seen"), F.first("above_bad").alias("above_bad"),
-            F.first("towards").alias("towards"))
+            F.min("parts").alias("low"), F.max("parts").alias("high"),
+            *[F.first(name).alias(name) for name in ("above_seen", "above_bad", "towards")])
         # The rest of the branch above, without this one: no page counts twice.
         rest_seen = F.greatest(F.col("above_seen") - F.col("branch_seen"), F.lit(0))
         rest_bad = F.greatest(F.col("above_bad") - F.col("branch_bad"), F.lit(0))
-        branches = branches.select("host", "template", "branch_seen", "branch_bad", "next", (
-            (rest_bad + prior * F.col("towards")) / (rest_seen + prior)).alias("towards"))
-        tree = tree.select("host", "shape", "seen", "bad", "parts", "template").join(branches, ["host", "template"])
-        tree = stored(tree, f"level-{level}")
-        done = tree.where(F.size("parts") == level).select("host", "shape", "template", "branch_seen", "branch_bad", "towards")
-        ended = done if ended is None else ended.unionByName(done)
-        part = F.get("parts", F.lit(level))
-        tree = tree.where(F.size("parts") > level).select(
-            "host", "shape", "seen", "bad", "parts",
-            F.concat("template", F.lit("/"), F.when((part != "") & (F.col("next") > variety), "*").otherwise(part)).alias("template"),
+        # The paths of a branch share what the least and the greatest of them share.
+        same = F.zip_with("low", "high", lambda one, other: one.eqNullSafe(other))
+        branches = branches.select(
+            "host", "template", "branch_seen", "branch_bad",
+            ((rest_bad + prior * F.col("towards")) / (rest_seen + prior)).alias("towards"),
+            (F.array_position(same, False) - 1).cast("int").alias("shared"),
+            F.col("branch_bad").isin(0, F.col("branch_seen")).alias("agreed"))
+        level = stored(tree.select("host", "shape", "seen", "bad", "parts", "template").join(
+            branches, ["host", "template"]), f"step-{len(steps)}")
+        ended = F.col("agreed") | (F.col("shared") < 0)
+        steps.append(level.where(ended).select(
+            "host", "shape", F.concat("template", F.lit("/"), F.when(
+                F.col("shared") < 0, F.array_join("parts", "/")).otherwise("**")).alias("template"),
+            ((F.col("branch_bad") + prior * F.col("towards")) / (F.col("branch_seen") + prior)).alias("share")))
+
+        passed = F.slice("parts", 1, F.col("shared"))
+        tree = level.where(~ended).withColumns({
+            "above": F.concat_ws("/", "template", F.when(F.col("shared") > 0, F.array_join(passed, "/"))),
+            "part": F.get("parts", F.col("shared")), "parts": F.slice("parts", F.col("shared") + 2, F.size("parts"))})
+        below = tree.groupBy("host", "above", "part").agg(
+            F.sum("seen").alias("part_seen"), F.sum("bad").alias("part_bad"),
+            F.first("branch_seen").alias("all_seen"), F.first("branch_bad").alias("all_bad"))
+        many = below.groupBy("host", "above").agg((F.count(F.lit(1)) > variety).alias("many"))
+        own = _apart(F.col("part_seen"), F.col("part_bad"), F.col("all_seen") - F.col("part_seen"),
+                     F.col("all_bad") - F.col("part_bad"), apart)
+        named = below.join(many, ["host", "above"]).select(
+            "host", "above", "part", F.when((F.col("part") == "") | (own & ~F.col("many")), F.col("part"))
+            .otherwise("*").alias("name"))
+        tree = tree.join(named, ["host", "above", "part"]).select(
+            "host", "shape", "seen", "bad", "parts", F.concat("above", F.lit("/"), "name").alias("template"),
             F.col("branch_seen").alias("above_seen"), F.col("branch_bad").alias("above_bad"), "towards")
-    ended = ended.withColumn("own", (F.col("branch_bad") + prior * F.col("towards")) / (F.col("branch_seen") + prior))
-    ended = ended.withColumn("band", F.floor(F.col("own") / similar))
-    weight = F.col("branch_seen") + prior
-    merged = ended.groupBy("host", "template", "band").agg(F.first("own").alias("own"), F.first("branch_seen").alias("branch_seen")).groupBy(
-        "host", "band").agg((F.sum(F.col("own") * weight) / F.sum(weight)).alias("share"))
-    return ended.join(merged, ["host", "band"]).select(
-        "host", "shape", F.regexp_replace("template", "(?<=.)/$", "").alias("template"), "share",
+        tree = stored(tree, f"below-{len(steps)}")
+    return reduce(DataFrame.unionByName, steps).select(
+        "host", "shape", F.regexp_replace("template", "(?<=.)/+$", "").alias("template"), "share",
         (F.col("share") > reject_at).alias("rejected"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", variety: int = 50,
-               prior: float = 4.0, reject_at: float = 0.5, similar: float = 0.1) -> DataFrame:
+               prior: float = 4.0, reject_at: float = 0.5, apart: float = 2.0) -> DataFrame:
     """Add ``host, path, rule, template, verdict`` to every page.
 
     A page with a rule takes the rule's verdict. The others are judged by templates:
 
     * Paths are read as trees of all their segments, numbers as wildcards. A place
       with more than ``variety`` different segments becomes one wildcard.
-    * A branch's blocked share among the pages that rules have settled is smoothed
-      towards that of the rest of the branch above with the weight of ``prior`` pages,
-      and so on up to the site and all pages. A branch with few settled pages thus
-      follows the one above, a site without any the overall share.
-    * Templates of a site with shares in the same band of width ``similar`` are
-      merged and take their common share; above ``reject_at`` they are blocked.
+    * Branches beside each other are merged into the wildcard too, unless the blocked
+      share among the pages that rules have settled in a branch lies more than ``apart``
+      standard errors from that of the others.
+    * A branch's share is smoothed towards that of the rest of the branch above with the
+      weight of ``prior`` pages, and so on up to the site and all pages. A branch with few
+      settled pages thus follows the one above, a site without any the overall share.
+      Above ``reject_at`` its pages are blocked.
+    * ``**`` in a template stands for everything below a branch whose settled pages agree.
 
     Null urls and urls without ``://`` have an empty host and path and are judged
-    with each other. Columns with these names are replaced, repeated rows stay. Pages
-    are counted with partial aggregation and joined with one row per path without numbers.
+    with each other. Columns with these names are replaced, all others and repeated rows
+    stay. Pages are counted with partial aggregation and joined with one row per path
+    without numbers.
     """
     made = ("host", "path", "rule", "template", "verdict")
-    kept = [c for c in pages.columns if c not in made]
     link = F.col(url).cast("string")
-    rows = (pages.withColumns({"host": url_host(link), "path": url_path(link)})
+    page = F.struct(F.lit(None).alias("host"), *[c for c in pages.columns if c not in made])
+    rows = (pages.select(page.alias("page"), url_host(link).alias("host"), url_path(link).alias("path"))
             .withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
             .withColumn("shape", _shape(F.col("path"))))
     shapes = rows.groupBy("host", "shape").agg(
         F.count("fit").alias("seen"), F.count_if(F.col("fit.verdict") == "block").alias("bad"))
-    decided = judge_templates(shapes, variety, prior, reject_at, similar)
+    decided = judge_templates(shapes, variety, prior, reject_at, apart)
     return rows.join(decided, ["host", "shape"]).select(
-        *kept, "host", "path", F.col("fit.rule").alias("rule"), "template",
+        *[F.col("page")[c].alias(c) for c in pages.columns if c not in made],
+        "host", "path", F.col("fit.rule").alias("rule"), "template",
         F.coalesce("fit.verdict", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"))
 
 
