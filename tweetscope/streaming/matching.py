@@ -55,17 +55,21 @@ def tweet_lifetimes(spark: SparkSession, out_path: str) -> DataFrame:
 
 # Bursts of posting -------------------------------------------------------------
 
-BURST_SCHEMA = "user_id bigint, first_us bigint, last_us bigint, tweet_count bigint, settled boolean"
+BURST_SCHEMA = "account_group bigint, user_id bigint, first_us bigint, last_us bigint, tweet_count bigint, settled boolean"
+HELD = ["user_id", "tweet_id", "line_id", "at"]
 
 
 def start_posting_bursts(lines: DataFrame, out_dir: str, checkpoint: str, gap_minutes: int = 30,
-                         min_tweets: int = 3, lateness_hours: int = 72):
+                         min_tweets: int = 3, lateness_hours: int = 72, account_groups: int = 1024):
     """Follow when accounts post at least ``min_tweets`` tweets, each at most ``gap_minutes`` after the last.
 
     Lines that arrive more than ``lateness_hours`` after their tweet was written are left out, so a
-    burst is settled when the watermark is that and the gap past its end. The state of an account holds
-    its tweets of bursts that are not settled; a timer wakes it when the first of them can be. Each
-    micro-batch writes newly settled bursts and the open ones of accounts it touched.
+    burst is settled when the watermark is that and the gap past its end. Accounts are followed in
+    ``account_groups`` groups by a hash of their id, because a call and a state for each account would cost
+    far more than its few tweets. The state of a group holds its accounts' tweets of bursts that are not
+    settled; a timer wakes it when the first of them can be. Each micro-batch writes newly settled bursts
+    and the open ones of groups it touched. A feed with very many open tweets can use more groups;
+    a checkpoint must be continued with the number it was begun with.
     """
     hour = 3_600_000_000
     gap, lateness = gap_minutes * 60_000_000, lateness_hours * hour
@@ -73,36 +77,36 @@ def start_posting_bursts(lines: DataFrame, out_dir: str, checkpoint: str, gap_mi
     timed = with_column_once(tweets.select(F.col("user.id").alias("user_id"), F.col("id").alias("tweet_id"), "line_id",
                                            "received_at", "created_at"), "created_ts", parse_tweet_time("created_at"))
     rows = timed.where(F.col("created_ts").isNotNull()).select(
+        F.pmod(F.xxhash64("user_id"), F.lit(int(account_groups))).alias("account_group"),
         "user_id", "tweet_id", "line_id", utc_epoch_micros("created_ts").alias("at"), utc_instant("received_at").alias("received"))
     rows = rows.where(F.unix_micros("received") - F.col("at") <= lateness).withWatermark("received", DISORDER)
 
     def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = pd.DataFrame(dict(zip(("tweet_id", "line_id", "at"), state.get if state.exists else ([], [], []))), dtype="i8")
-        held = pd.concat([held, *(frame[["tweet_id", "line_id", "at"]] for frame in frames)])
-        held = held.sort_values("line_id").drop_duplicates("tweet_id").sort_values("at", kind="stable")
-        times = held["at"].to_numpy("i8")
-        edges = np.flatnonzero(np.diff(times, prepend=times[:1] - gap - 1, append=times[-1:] + gap + 1) > gap)
-        final = times[edges[1:] - 1] + gap + lateness < state.getCurrentWatermarkMs() * 1000
-        sizes = np.diff(edges)
-        shown = sizes >= min_tweets
-        found = pd.DataFrame({"first_us": times[edges[:-1]], "last_us": times[edges[1:] - 1], "tweet_count": sizes,
-                              "settled": final})[shown]
+        held = pd.DataFrame(dict(zip(HELD, state.get if state.exists else [[]] * len(HELD))), dtype="i8")
+        held = pd.concat([held, *(frame[HELD] for frame in frames)])
+        held = held.sort_values("line_id").drop_duplicates(["user_id", "tweet_id"]).sort_values(["user_id", "at"])
+        users, times = held["user_id"].to_numpy("i8"), held["at"].to_numpy("i8")
+        starts = np.flatnonzero(np.concatenate([[True], (users[1:] != users[:-1]) | (np.diff(times) > gap)]))
+        sizes = np.diff(starts, append=len(times))
+        ends = times[starts + sizes - 1]
+        final = ends + gap + lateness < state.getCurrentWatermarkMs() * 1000
+        found = pd.DataFrame({"user_id": users[starts], "first_us": times[starts], "last_us": ends, "tweet_count": sizes,
+                              "settled": final})[sizes >= min_tweets]
         left = held[np.repeat(~final, sizes)]
         if len(left):
-            state.update(tuple(left[name].tolist() for name in ("tweet_id", "line_id", "at")))
+            state.update(tuple(left[name].tolist() for name in HELD))
             # The first open burst can be settled just after this moment.
-            state.setTimeoutTimestamp(int((times[edges[1:] - 1][~final].min() + gap + lateness) // 1000 + 1))
+            state.setTimeoutTimestamp(int((ends[~final].min() + gap + lateness) // 1000 + 1))
         else:
             state.remove()
         # A row without a burst tells readers that what was open before is not any more.
-        mark = pd.DataFrame({"first_us": [None], "last_us": [None], "tweet_count": [0], "settled": [False]}).astype(
-            {"first_us": "Int64", "last_us": "Int64"})
-        yield pd.concat([mark, found.astype({"first_us": "Int64", "last_us": "Int64"})]).assign(user_id=key[0])[
-            ["user_id", "first_us", "last_us", "tweet_count", "settled"]]
+        mark = pd.DataFrame({"user_id": [0], "first_us": [0], "last_us": [0], "tweet_count": [0], "settled": [False]})
+        yield pd.concat([mark, found]).assign(account_group=key[0])[
+            ["account_group", "user_id", "first_us", "last_us", "tweet_count", "settled"]]
 
-    bursts = rows.groupBy("user_id").applyInPandasWithState(
-        follow, BURST_SCHEMA, "tweet_ids array<bigint>, line_ids array<bigint>, times array<bigint>", "update",
-        GroupStateTimeout.EventTimeTimeout)
+    bursts = rows.groupBy("account_group").applyInPandasWithState(
+        follow, BURST_SCHEMA, "user_ids array<bigint>, tweet_ids array<bigint>, line_ids array<bigint>, times array<bigint>",
+        "update", GroupStateTimeout.EventTimeTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
@@ -113,7 +117,7 @@ def start_posting_bursts(lines: DataFrame, out_dir: str, checkpoint: str, gap_mi
 def posting_bursts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Settled bursts and those still open: ``user_id, burst_start, burst_end, tweet_count``."""
     rows = read_batches(spark, out_dir, BURST_SCHEMA)
-    newest = rows.groupBy("user_id").agg(F.max("batch_id").alias("newest"))
-    current = rows.where("tweet_count > 0").join(newest, "user_id").where("settled OR batch_id = newest")
+    newest = rows.groupBy("account_group").agg(F.max("batch_id").alias("newest"))
+    current = rows.where("tweet_count > 0").join(newest, "account_group").where("settled OR batch_id = newest")
     return current.select("user_id", *[utc_wall_clock(F.timestamp_micros(source)).alias(name) for source, name in
                                        (("first_us", "burst_start"), ("last_us", "burst_end"))], "tweet_count")
