@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tweetscope.llm import minhash, substrings
 from tweetscope.llm.sharding import shard_plan, write_shards
+from tweetscope.llm.words import WordIds, words_of
 
 SCHEMA = "doc_id long, text string, content string"
 
@@ -62,6 +63,23 @@ def test_no_documents_give_no_groups(spark):
     assert substrings.remove_repeats(spark.createDataFrame([], SCHEMA)).isEmpty()
 
 
+def test_word_hashes_are_not_kept():
+    ids = WordIds()
+    one, two = ids.ids(words_of("a b a \u00e9")), ids.ids(words_of("b \u00e9"))
+    assert not ids and len(set(one.tolist())) == 3 and one[[1, 3]].tolist() == two.tolist()
+    assert ids.ids(words_of(None)).dtype == "u8" and not len(ids.ids([]))
+    lengths = WordIds(len)
+    assert lengths.ids([b"ab", b"a", b"ab"]).tolist() == [2, 1, 2] and len(lengths) == 2
+
+
+def test_passages_of_documents_with_text_keys(spark):
+    passage = " ".join(f"w{at}" for at in range(60))
+    rows = [("b", passage + " end"), ("a", "start " + passage), ("c", None), ("d", ""), (None, passage), ("b", passage + " end")]
+    got = substrings.remove_repeats(spark.createDataFrame(rows, "doc_id string, text string"), sketch_bits=20).collect()
+    assert sorted(tuple(row)[:3] for row in got if row["doc_id"]) == [("a", 61, 0), ("b", 61, 60), ("b", 61, 60), ("c", 0, 0), ("d", 0, 0)]
+    assert [tuple(row)[1:3] for row in got if not row["doc_id"]] == [(60, 0)]
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rows = corpus()
     got = substrings.remove_repeats(spark.createDataFrame(rows, SCHEMA), window=50, sketch_bits=20).collect()

repeated_passages: hash words directly and build window rows once per batch

Symptom: Finding repeated passages took 944 task seconds per GB on 0.5 GB of documents, 741 of them CPU time in Python.
Evidence: Profiling showed most of that time in looking words up in a large table of remembered hashes, which is slower than hashing them, and in table objects made for each document.
Fix: Words are hashed with pandas, each anchor is looked up once per document, and windows become rows a batch at a time; the passes, shuffles and results are as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1055 -> 747 s, shuffle 2.37 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 12811 -> 8266 s, shuffle 55.62 -> 55.62 GB, spill 28.30 -> 28.33 GB, read 24.15 -> 24.15 GB, longest task 151 -> 106 s, peak JVM execution memory of a task 1510 -> 1107 MB; with hot keys, at 0.6 GB of input CPU 627 -> 458 s, shuffle 0.73 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 394 -> 394 MB.

@@ -58,11 +58,10 @@ def repeated_anchors(docs: DataFrame, window: int, bits: int) -> np.ndarray:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, counts = WordIds(), np.zeros(SKETCH_ROWS << bits, "u1")
         for frame in frames:
-            for text in frame["text"]:
-                anchors = np.unique(window_anchors(ids.ids(words_of(text)), window))
-                for cells in sketch_cells(anchors, bits):
-                    cells = np.unique(cells)
-                    counts[cells] = np.minimum(counts[cells] + 1, 2)
+            anchors = [np.unique(window_anchors(ids.ids(words_of(text)), window)) for text in frame["text"]]
+            for cells in sketch_cells(np.concatenate([np.empty(0, "u8"), *anchors]), bits):
+                cells, hits = np.unique(cells, return_counts=True)
+                counts[cells] = np.minimum(counts[cells] + hits, 2)
         for start in range(0, len(counts), 1 << SLICE_BITS):
             part = counts[start:start + (1 << SLICE_BITS)]
             if part.any():
@@ -89,27 +88,31 @@ def repeated_anchors(docs: DataFrame, window: int, bits: int) -> np.ndarray:
 
 def _candidate_windows(docs: DataFrame, window: int, bits: int, repeated: np.ndarray) -> DataFrame:
     """``id, version, at, hash, anchor`` of each window whose anchor may be in two documents."""
+    def joined(frame: pd.DataFrame, held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        row, at, hashes, anchors = map(np.concatenate, zip(*held))
+        return frame[["id", "version"]].iloc[row].assign(
+            at=at.astype("i4"), hash=hashes.view("i8"), anchor=anchors.view("i8"))
+
     def windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordIds()
         for frame in frames:
             held, size = [], 0
-            for key, version, text in zip(frame["id"], frame["version"], frame["text"]):
+            for row, text in enumerate(frame["text"]):
                 ids = known.ids(words_of(text))
-                anchors = window_anchors(ids, window)
+                # Neighbouring windows mostly share their anchor, so each anchor is looked up once.
+                anchors, place = np.unique(window_anchors(ids, window), return_inverse=True)
                 chosen = np.ones(len(anchors), bool)
                 for cells in sketch_cells(anchors, bits):
                     chosen &= (repeated[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype("u1") & 1) > 0
-                at = np.flatnonzero(chosen)
+                at = np.flatnonzero(chosen[place])
                 if len(at):
-                    held.append(pd.DataFrame({
-                        "id": key, "version": version, "at": at.astype("i4"),
-                        "hash": window_hashes(ids, window)[at].view("i8"), "anchor": anchors[at].view("i8")}))
+                    held.append((np.full(len(at), row), at, window_hashes(ids, window)[at], anchors[place[at]]))
                     size += len(at)
                 if size > 200_000:
-                    yield pd.concat(held)
+                    yield joined(frame, held)
                     held, size = [], 0
             if held:
-                yield pd.concat(held)
+                yield joined(frame, held)
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.where("id IS NOT NULL").mapInPandas(

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 import numpy as np
-import xxhash
+import pandas as pd
 
 from ..operators.shipping import ship_by_value
 
@@ -14,9 +14,13 @@ REMEMBERED_WORDS = 400_000
 
 
 class WordIds(dict):
-    """Hash of each word (UTF-8 bytes), remembered up to a fixed number of words."""
+    """Number of each word (UTF-8 bytes): its hash, or what a function ``of`` makes of it.
 
-    def __init__(self, of: Callable[[bytes], int] = xxhash.xxh3_64_intdigest):
+    What ``of`` returns is remembered up to a fixed number of words. Hashes are not, as
+    it takes longer to look one up among many than to hash the word again.
+    """
+
+    def __init__(self, of: Callable[[bytes], int] | None = None):
         super().__init__()
         self.of = of
 
@@ -27,7 +31,9 @@ class WordIds(dict):
         return value
 
     def ids(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), "u8", len(words))
+        if self.of:
+            return np.fromiter(map(self.__getitem__, words), "u8", len(words))
+        return pd.util.hash_array(np.array(words, object), categorize=False)
 
 
 def words_of(text: str | bytes | None, lower: bool = False) -> list[bytes]:
