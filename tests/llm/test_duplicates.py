@@ -63,6 +63,14 @@ def test_no_documents_give_no_groups(spark):
     assert substrings.remove_repeats(spark.createDataFrame([], SCHEMA)).isEmpty()
 
 
+def test_buckets_with_the_same_members_are_compared_once(spark):
+    buckets = {1: [(7, 7), (8, 8)], 2: [(8, 8), (7, 7)], 3: [(7, 7), (8, 8), (9, 8)], 4: [(8, 8), (9, 8)],
+               5: [(7, 7), (9, 8)], 6: [(7, 7), (7, 7), (8, 8)], 7: [(7, 7)]}
+    placed = spark.createDataFrame([(id, band, component) for band, members in buckets.items() for id, component in members],
+                                   "id long, band long, component long")
+    assert sorted(row["band"] for row in minhash.separate_buckets(placed).collect()) == [1, 3, 5, 6]
+
+
 def test_word_hashes_are_not_kept():
     ids = WordIds()
     one, two = ids.ids(words_of("a b a \u00e9")), ids.ids(words_of("b \u00e9"))

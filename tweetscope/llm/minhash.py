near_duplicates: compare buckets with the same members once

Symptom: Grouping near duplicates took 816 task seconds per GB on 0.1 GB of documents, and 17 s of task time went into comparing buckets whose members were not yet linked.
Evidence: On the same documents 5,794 such buckets had only 1,963 different sets of members, since similar documents meet in many bands; each bucket was sent to Python and compared anew.
Fix: Of buckets with equal members only one is compared in full. The links found are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 999 -> 750 s, shuffle 1.87 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6268 -> 4002 s, shuffle 21.22 -> 15.61 GB, spill 3.20 -> 3.20 GB, read 21.89 -> 21.90 GB, longest task 58 -> 46 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 817 -> 730 s, shuffle 0.97 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -184,6 +184,18 @@ def joining_links(members: pd.DataFrame, threshold: float) -> pd.DataFrame:
     return pd.DataFrame({"src": ids[left], "dst": ids[right]})
 
 
+def separate_buckets(placed: DataFrame) -> DataFrame:
+    """The ``band`` of buckets of ``id, band, component`` that hold several components.
+
+    Similar documents meet in many bands. Of buckets with the same members only one is
+    returned, as the others would give the same links.
+    """
+    members = [F.sum(F.xxhash64("id", F.lit(seed)).cast("decimal(20,0)")).alias(f"members_{seed}") for seed in (0, 1)]
+    return (placed.groupBy("band").agg(
+        (F.min("component") != F.max("component")).alias("apart"), F.count(F.lit(1)).alias("size"), *members)
+        .where("apart").groupBy("size", "members_0", "members_1").agg(F.min("band").alias("band")).select("band"))
+
+
 def _rest(apart: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Links between the separate components of each band of ``id, band, component``."""
     blocks = apart.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
@@ -243,9 +255,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     joined = star_components(links)
 
     placed = linkable.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    apart = placed.groupBy("band").agg(
-        (F.min("component") != F.max("component")).alias("apart")).where("apart").select("band")
-    apart = stored(placed.join(apart, "band").select("id", "band", "component"), "apart")
+    apart = stored(placed.join(separate_buckets(placed), "band").select("id", "band", "component"), "apart")
     links = links.unionByName(_rest(apart, sets, threshold))
     components = star_components(links).withColumnRenamed("component", "least")
 
