@@ -49,6 +49,16 @@ def test_identifiers_in_trusted_company_are_found(spark):
     assert [(r["doc_id"], r["kind"], r["start"], r["end"]) for r in new] == [(90, "phone", 16, 22)]
 
 
+def test_pattern_words_are_counted_in_one_pass_over_the_texts(spark, tmp_path):
+    texts = ["Call me: call ME, me.", "-- me", "", None, "call 7 me", "Tel", "tel. me"]
+    spark.createDataFrame([(text,) for text in texts] * 2, "text string").write.parquet(str(tmp_path / "texts"))
+    patterns = spark.createDataFrame([("call me",), ("me",), ("_ me",), ("tel",), ("me call",), ("never said",)], "pattern string")
+    found = pii.occurrences(spark.read.parquet(str(tmp_path / "texts")), patterns)
+    # A text of one word counts as a pair as well.
+    assert dict(map(tuple, found.collect())) == {"call me": 4, "me": 14, "_ me": 14, "tel": 6, "me call": 2}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [text") == 1
+
+
 def test_quality_of_held_out_documents(spark):
     draw = random.Random(2)
     word = lambda: "".join(draw.choices("aeioulmnrst", k=draw.randint(2, 8)))

personal_data: count the words of patterns in one pass over the texts

Symptom: Finding personal data took 955 task seconds per GB on 0.1 GB of documents, and 58 s of task time went into counting how often the words of each pattern stand in the texts.
Evidence: The texts were read and split twice, once for words and once for pairs, and trial runs showed that building a new string for every pair of words cost more than splitting and joining together.
Fix: Texts are split once, and pairs stay in two columns that are joined with the two words of a pattern. The counts are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 701 -> 494 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 4.24 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4532 -> 3003 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 48.47 -> 42.45 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 382 -> 365 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.29 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -117,15 +117,18 @@ def _tokens(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 def occurrences(rows: DataFrame, patterns: DataFrame) -> DataFrame:
     """``pattern, occurrences``: how often the words of each pattern stand in all texts, whatever is beside them."""
-    words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
     split = with_column_once(rows.select("text"), "words", words)
-    pairs = F.transform(F.sequence(F.lit(2), F.greatest(F.size("words"), F.lit(2))), lambda at: F.concat_ws(
-        " ", F.get("words", at - 2), F.get("words", at - 1)))
-    each = split.select(F.explode("words").alias("said")).unionByName(split.select(F.explode(pairs).alias("said")))
-    said = F.regexp_replace("pattern", "^_ ", "")
-    return (each.join(patterns.select(said.alias("said")).distinct(), "said")
-            .groupBy("said").agg(F.count(F.lit(1)).alias("occurrences"))
-            .join(patterns.select("pattern", said.alias("said")), "said").select("pattern", "occurrences"))
+    # Pairs stay in two columns, as joining their words to one text costs more than all the rest.
+    last = F.greatest(F.size("words") - 1, F.lit(1))
+    pairs = F.arrays_zip(F.slice("words", 1, last).alias("word"), F.slice("words", 2, last).alias("next"))
+    single = F.arrays_zip(F.col("words").alias("word"), F.array().cast("array<string>").alias("next"))
+    each = split.select(F.inline(F.concat(pairs, single))).select("word", F.coalesce("next", F.lit("")).alias("next"))
+    said = F.split(F.regexp_replace("pattern", "^_ ", ""), " ")
+    sought = patterns.select("pattern", F.get(said, 0).alias("word"), F.coalesce(F.get(said, 1), F.lit("")).alias("next"))
+    return (each.join(sought.select("word", "next").distinct(), ["word", "next"])
+            .groupBy("word", "next").agg(F.count(F.lit(1)).alias("occurrences"))
+            .join(sought, ["word", "next"]).select("pattern", "occurrences"))
 
 
 def trusted_patterns(tokens: DataFrame, rows: DataFrame, stored: Callable[[DataFrame, str], DataFrame], rounds: int,
